@@ -91,3 +91,7 @@ def ranking_flags(d: Column, cutoff: Column, policy: Policy = DEFAULT_POLICY) ->
         "critical": F.coalesce(paid & (d > cutoff) & (d <= policy.critical_days), F.lit(False)),
         "pending": F.coalesce(~paid | (d > policy.critical_days), F.lit(False)),
     }
+
+
+PERIOD_CATALOG_SQL = "SELECT * FROM (VALUES " + ", ".join(
+    f"({pos}, '{p}', {w}, '{d}')" for pos, p, w, d in PERIOD_CATALOG) + ") AS t(position, period, weight, description)"

@@ -43,3 +43,15 @@ def ratio_half_even(num: Column | int, den: Column | int, digits: int,
 def pct_half_even(part: Column, whole: Column, digits: int = 2) -> Column:
     """``100 * part / whole`` rounded half-even; 0 when ``whole`` is 0."""
     return ratio_half_even(part * F.lit(100), whole, digits, 0.0)
+
+
+def half_even_sql(num: str, den: str, digits: int, empty: str = "0.0") -> str:
+    """SQL text of ``ratio_half_even`` for reference queries (integer arithmetic, DuckDB)."""
+    scale = 10 ** digits
+    a = f"abs(CAST(({num}) AS HUGEINT) * {scale})"
+    d = f"CAST(({den}) AS HUGEINT)"
+    q = f"({a} // {d})"
+    r = f"({a} % {d})"
+    mag = f"({q} + CASE WHEN 2 * {r} > {d} OR (2 * {r} = {d} AND {q} % 2 = 1) THEN 1 ELSE 0 END)"
+    return (f"(CASE WHEN ({den}) > 0 THEN CAST(sign(CAST(({num}) AS HUGEINT)) * {mag} AS DOUBLE) / {float(scale)} "
+            f"ELSE {empty} END)")

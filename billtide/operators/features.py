@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from billtide.config import DEFAULT_POLICY
-from billtide.sources.conform import current_settings
+from billtide.sources.conform import CURRENT_SETTINGS_CTE, current_settings
 from billtide.sources.tables import BillingTables
 
 # Feature order of the model vector.
@@ -311,3 +311,120 @@ def risk_factors(features: DataFrame) -> DataFrame:
     """customer_id and its ordered risk factors from cleaned feature columns."""
     return features.select("customer_id", risk_factor_texts().alias("factors"))
 
+
+
+# Reference SQL of the features of a cohort.  `base` holds the 25 base
+# features (cutoff_days may be NULL), `derived` adds the 15 derived ones and
+# the label rules.
+def features_sql(cohort: Cohort) -> str:
+    t = f"DATE '{cohort.as_of.isoformat()}'"
+    window_from = f"CAST({t} - INTERVAL {cohort.months} MONTH AS DATE)"
+    recent_from = f"CAST({t} - INTERVAL {cohort.recent_months} MONTH AS DATE)"
+    prior_from = f"CAST({t} - INTERVAL {2 * cohort.recent_months} MONTH AS DATE)"
+    statuses = "true" if cohort.statuses is None else \
+        "c.status IN (" + ", ".join(f"'{s}'" for s in cohort.statuses) + ")"
+    return f"""{CURRENT_SETTINGS_CTE},
+win AS (
+  SELECT *, CASE WHEN status = 'PAID' AND paid_on IS NOT NULL THEN date_diff('day', issued_on, paid_on) END AS lag,
+         status IS NOT NULL AND status <> 'PAID' AS is_open
+  FROM invoices WHERE issued_on >= {window_from}
+),
+agg AS (
+  SELECT customer_id, count(*) AS n,
+         count(*) FILTER (WHERE is_open) AS open_count,
+         sum(total) FILTER (WHERE is_open) AS debt,
+         avg(lag) AS avg_lag, max(lag) AS max_lag, stddev_pop(lag) AS std_lag,
+         max(date_diff('day', issued_on, {t})) AS oldest_invoice_days,
+         max(paid_on) FILTER (WHERE status = 'PAID') AS last_paid_on,
+         min(issued_on) AS first_issued_on,
+         avg(lag) FILTER (WHERE issued_on >= {recent_from}) AS recent_lag,
+         avg(lag) FILTER (WHERE issued_on >= {prior_from} AND issued_on <= {recent_from}) AS prior_lag,
+         count(*) FILTER (WHERE lag <= 10) AS on_time_count,
+         count(*) FILTER (WHERE lag > 30) AS very_late_count,
+         stddev_pop(CAST(total AS DOUBLE)) AS std_amount,
+         sum(total) AS amount_sum, max(total) AS max_amount, min(total) AS min_amount,
+         count(*) FILTER (WHERE issued_on >= {recent_from}) AS recent_count,
+         count(*) FILTER (WHERE issued_on >= {recent_from} AND status = 'PAID') AS recent_paid_count
+  FROM win GROUP BY customer_id
+),
+cust AS (
+  SELECT c.customer_id, c.status, s.cutoff_days, s.zone, s.late_fee_on, s.reconnection_on, s.suspended_at
+  FROM customers c LEFT JOIN current_settings s ON s.customer_id = c.customer_id
+  WHERE {statuses} AND NOT coalesce(s.retired_is_zero, false)
+),
+base AS (
+  SELECT a.customer_id, c.status,
+         CAST(a.n AS DOUBLE) AS invoice_count, CAST(a.open_count AS DOUBLE) AS open_count,
+         CAST(coalesce(a.debt, 0) AS DOUBLE) AS debt, coalesce(a.avg_lag, 0.0) AS avg_lag,
+         CAST(coalesce(a.max_lag, 0) AS DOUBLE) AS max_lag, coalesce(a.std_lag, 0.0) AS std_lag,
+         CAST(a.oldest_invoice_days AS DOUBLE) AS oldest_invoice_days,
+         CAST(coalesce(date_diff('day', a.last_paid_on, {t}), 999) AS DOUBLE) AS days_since_payment,
+         date_diff('day', a.first_issued_on, {t}) / 30.0 AS tenure_months,
+         CAST(c.cutoff_days AS DOUBLE) AS cutoff_days, CAST(coalesce(c.zone, 1) AS DOUBLE) AS zone,
+         CASE WHEN coalesce(c.late_fee_on, false) THEN 1.0 ELSE 0.0 END AS late_fee_on,
+         CASE WHEN coalesce(c.reconnection_on, false) THEN 1.0 ELSE 0.0 END AS reconnection_on,
+         CASE WHEN coalesce(date_diff('day', CAST(c.suspended_at AS DATE), {t}) < 30, false)
+              THEN 1.0 ELSE 0.0 END AS recently_suspended,
+         CASE WHEN coalesce(date_diff('day', CAST(c.suspended_at AS DATE), {t}) < 30, false)
+              THEN CAST(date_diff('day', CAST(c.suspended_at AS DATE), {t}) AS DOUBLE) ELSE 0.0 END
+           AS suspension_days,
+         coalesce(a.recent_lag, 0.0) AS recent_lag, coalesce(a.prior_lag, 0.0) AS prior_lag,
+         CAST(a.on_time_count AS DOUBLE) AS on_time_count, CAST(a.very_late_count AS DOUBLE) AS very_late_count,
+         coalesce(a.std_amount, 0.01) AS std_amount, CAST(a.amount_sum AS DOUBLE) / a.n AS avg_amount,
+         CAST(coalesce(a.max_amount, 0) AS DOUBLE) AS max_amount,
+         CAST(coalesce(a.min_amount, 0) AS DOUBLE) AS min_amount,
+         CAST(a.recent_count AS DOUBLE) AS recent_count, CAST(a.recent_paid_count AS DOUBLE) AS recent_paid_count
+  FROM agg a JOIN cust c ON c.customer_id = a.customer_id
+  WHERE a.n >= {cohort.min_invoices} AND a.amount_sum > 0
+    AND date_diff('day', a.first_issued_on, {t}) / 30.0 >= {cohort.min_tenure_months}
+),
+derived AS (
+  SELECT *,
+         recent_lag - prior_lag AS lag_trend,
+         100.0 * on_time_count / (CASE WHEN invoice_count = 0 THEN 1 ELSE invoice_count END) AS on_time_pct,
+         debt / (CASE WHEN avg_amount = 0 THEN 1 ELSE avg_amount END) AS debt_ratio,
+         std_amount / (CASE WHEN avg_amount = 0 THEN 1 ELSE avg_amount END) AS amount_cv,
+         oldest_invoice_days / 30.0 AS oldest_invoice_months,
+         open_count / (CASE WHEN invoice_count = 0 THEN 1 ELSE invoice_count END) AS open_ratio,
+         avg_lag * open_count AS arrears_severity,
+         (debt / (CASE WHEN avg_amount = 0 THEN 1 ELSE avg_amount END))
+           * (open_count / (CASE WHEN invoice_count = 0 THEN 1 ELSE invoice_count END)) AS economic_risk,
+         100.0 * very_late_count / (CASE WHEN invoice_count = 0 THEN 1 ELSE invoice_count END) AS very_late_pct,
+         recent_count / (CASE WHEN invoice_count = 0 THEN 1 ELSE invoice_count END) AS recent_ratio,
+         recent_paid_count / greatest(recent_count, 1.0) AS recent_paid_rate,
+         CASE WHEN cutoff_days IS NULL THEN 0.0 ELSE greatest(avg_lag - cutoff_days, 0.0) END AS days_past_cutoff,
+         CASE WHEN cutoff_days IS NULL THEN 0.0
+              WHEN cutoff_days = 0 THEN CASE WHEN avg_lag > 0 THEN 10.0 ELSE 0.0 END
+              ELSE least(greatest((avg_lag - cutoff_days) / cutoff_days, 0.0), 10.0) END AS past_cutoff_ratio,
+         CASE WHEN avg_lag + 1 = 0 THEN 0.0 ELSE std_lag / (avg_lag + 1) END AS lag_volatility,
+         CASE WHEN prior_lag + 1 = 0 THEN 0.0 ELSE (recent_lag - prior_lag) / (prior_lag + 1) END
+           AS lag_acceleration,
+         CASE WHEN open_count >= 3 AND days_since_payment > 60 THEN 1
+              WHEN open_count >= 2 AND days_since_payment > 45 AND debt > avg_amount THEN 2
+              WHEN recent_lag > 25 AND open_count >= 1 THEN 3
+              WHEN status IN ('RETIRED', 'SUSPENDED') THEN 4 ELSE 0 END AS first_rule
+  FROM base
+)"""
+
+
+def _features_query(cohort: Cohort) -> str:
+    names = ", ".join(n if n != "cutoff_days" else "coalesce(cutoff_days, 0.0) AS cutoff_days"
+                      for n in FEATURE_NAMES)
+    return (f"WITH {features_sql(cohort)}\nSELECT customer_id, status, {names}, "
+            "CASE WHEN first_rule > 0 THEN 1 ELSE 0 END AS label FROM derived")
+
+
+CHURN_COHORT_SQL = f"""WITH {features_sql(TRAINING)}
+SELECT customer_id, status, CAST(invoice_count AS BIGINT) AS invoice_count FROM base"""
+CHURN_BASE_FEATURES_SQL = f"WITH {features_sql(TRAINING)}\nSELECT customer_id, {', '.join(BASE_FEATURES)} FROM base"
+CHURN_DERIVED_FEATURES_SQL = f"WITH {features_sql(TRAINING)}\nSELECT customer_id, {', '.join(DERIVED_FEATURES)} FROM derived"
+CHURN_LABEL_RULES_SQL = f"""WITH {features_sql(TRAINING)}
+SELECT customer_id, status, first_rule, CASE WHEN first_rule > 0 THEN 1 ELSE 0 END AS label FROM derived"""
+CHURN_TRAINING_SET_SQL = _features_query(TRAINING)
+CHURN_SCORING_SET_SQL = _features_query(SCORING)
+CHURN_CUSTOMER_FEATURES_SQL = _features_query(ANY_CUSTOMER)
+CLASS_BALANCE_SQL = f"""WITH t AS ({CHURN_TRAINING_SET_SQL})
+SELECT count(*) AS samples, CAST(coalesce(sum(label), 0) AS BIGINT) AS positives,
+       count(*) - CAST(coalesce(sum(label), 0) AS BIGINT) AS negatives,
+       CASE WHEN count(*) > 0 THEN 100.0 * coalesce(sum(label), 0) / count(*) ELSE 0.0 END AS positive_pct
+FROM t"""

@@ -22,8 +22,8 @@ from pyspark.sql import functions as F
 from billtide.config import DEFAULT_POLICY, Policy
 from billtide.functions.periods import CRITICAL, PENDING, days_to_pay, payment_period
 from billtide.operators.joins import hot_customers, join_on_key
-from billtide.operators.payments import rollup_of
-from billtide.sources.conform import current_settings
+from billtide.operators.payments import ROLLUP_CTE, rollup_of
+from billtide.sources.conform import CURRENT_SETTINGS_CTE, current_settings
 from billtide.sources.tables import BillingTables
 
 
@@ -132,3 +132,50 @@ def invoice_analysis(tables: BillingTables, start: dt.date, end: dt.date, zone:
         F.col("amount_paid").cast("decimal(22,2)").alias("amount_paid"), "period",
         F.col("days_to_pay").cast("int").alias("days_to_pay"), "zone", "operator_id",
     )
+
+
+# Reference SQL.  `facts` holds every invoice with its current settings and
+# payment rollup, `d` the days to pay and `period` the payment period.
+PERIOD_CASE = """CASE WHEN d IS NULL AND status = 'UNPAID' THEN 'PENDING'
+            WHEN d IS NULL THEN 'NO_PAYMENT'
+            WHEN d BETWEEN 0 AND 10 THEN 'OPTIMAL'
+            WHEN d >= 11 AND d <= cutoff_days THEN 'ACCEPTABLE'
+            WHEN d > cutoff_days AND d <= 30 THEN 'CRITICAL'
+            ELSE 'PENDING' END"""
+
+FACTS_CTE = f"""{CURRENT_SETTINGS_CTE},
+{ROLLUP_CTE},
+joined AS (
+  SELECT i.invoice_id, i.customer_id, i.issued_on, i.status, i.total, s.cutoff_days, s.zone,
+         s.customer_id IS NOT NULL AS has_settings,
+         CAST(r.first_paid_at AS DATE) AS first_paid_on,
+         date_diff('day', i.issued_on, CAST(r.first_paid_at AS DATE)) AS d,
+         coalesce(r.amount_paid, 0) AS amount_paid, r.operator_id
+  FROM invoices i
+  LEFT JOIN current_settings s ON s.customer_id = i.customer_id
+  LEFT JOIN rollup r ON r.invoice_id = i.invoice_id
+),
+facts AS (SELECT *, {PERIOD_CASE} AS period FROM joined)"""
+
+def billable_sql(alias: str = "") -> str:
+    return f"{alias}status IS NOT NULL AND {alias}status <> 'VOID' AND {alias}total > 0"
+
+INVOICE_PERIODS_SQL = f"""WITH {FACTS_CTE}
+SELECT invoice_id, customer_id, issued_on, status, cutoff_days,
+       issued_on + cutoff_days AS cutoff_date, first_paid_on, d AS days_to_pay, amount_paid, period
+FROM facts"""
+
+INVOICE_FLAGS_SQL = f"""WITH {FACTS_CTE}
+SELECT invoice_id, coalesce(status = 'PAID', false) AS is_paid,
+       period IN ('CRITICAL', 'PENDING') AS in_arrears,
+       CASE WHEN total = 0 THEN 0.0 ELSE 100.0 * CAST(amount_paid AS DOUBLE) / CAST(total AS DOUBLE) END
+         AS collected_pct
+FROM facts"""
+
+INVOICE_ANALYSIS_SQL = f"""WITH {FACTS_CTE}
+SELECT f.invoice_id, f.customer_id, c.name AS customer_name, f.issued_on, f.cutoff_days,
+       f.issued_on + f.cutoff_days AS cutoff_date, f.first_paid_on, f.status, f.total, f.amount_paid,
+       f.period, f.d AS days_to_pay, f.zone, f.operator_id
+FROM facts f JOIN customers c ON c.customer_id = f.customer_id
+WHERE c.status = 'ACTIVE' AND f.has_settings AND {billable_sql('f.')}
+  AND f.issued_on >= DATE '2024-10-01' AND f.issued_on < DATE '2024-11-01'"""

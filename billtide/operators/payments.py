@@ -41,12 +41,12 @@ def rollup_of(tables: BillingTables) -> DataFrame:
 
 
 # Reference SQL of the rollup over the raw payments table.
-PAYMENT_ROLLUP_SQL = """
-WITH p AS (
-  SELECT DISTINCT payment_id, invoice_id, paid_at, operator_id, amount
-  FROM payments WHERE amount > 0
-)
-SELECT invoice_id, min(paid_at) AS first_paid_at, sum(amount) AS amount_paid,
-       min(operator_id) AS operator_id
-FROM p GROUP BY invoice_id
-"""
+ROLLUP_CTE = """rollup AS (
+  SELECT invoice_id, min(paid_at) AS first_paid_at, sum(amount) AS amount_paid,
+         min(operator_id) AS operator_id
+  FROM (SELECT DISTINCT payment_id, invoice_id, paid_at, operator_id, amount
+        FROM payments WHERE amount > 0)
+  GROUP BY invoice_id
+)"""
+
+PAYMENT_ROLLUP_SQL = f"WITH {ROLLUP_CTE} SELECT * FROM rollup"

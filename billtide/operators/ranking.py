@@ -21,9 +21,10 @@ from pyspark.sql import functions as F
 from billtide.config import DEFAULT_POLICY, Policy
 from billtide.functions.contacts import contains_folded, ranking_contacts
 from billtide.functions.periods import ranking_flags
-from billtide.functions.rounding import ratio_half_even
+from billtide.functions.rounding import half_even_sql, ratio_half_even
 from billtide.functions.scores import HIGH, LOW, MEDIUM, CRITICAL, payment_score, risk_tier
-from billtide.operators.invoices import billable, customer_dimension, invoice_facts
+from billtide.operators.customers import score_sql, tier_sql
+from billtide.operators.invoices import FACTS_CTE, billable, billable_sql, customer_dimension, invoice_facts
 from billtide.sources.tables import BillingTables
 
 
@@ -159,3 +160,58 @@ def global_stats(tables: BillingTables, policy: Policy = DEFAULT_POLICY) -> Data
         F.col("late_total").cast("bigint"),
     )
 
+
+
+# Reference SQL: independent condition counts of active customers (settings optional).
+RANKING_BASE_CTE = f"""{FACTS_CTE},
+ranked_facts AS (
+  SELECT f.* FROM facts f JOIN customers c ON c.customer_id = f.customer_id
+  WHERE c.status = 'ACTIVE' AND {billable_sql('f.')}
+),
+ranking AS (
+  SELECT customer_id, count(*) AS invoice_count,
+         count(*) FILTER (WHERE d BETWEEN 0 AND 10) AS optimal_count,
+         count(*) FILTER (WHERE d >= 11 AND d <= cutoff_days) AS acceptable_count,
+         count(*) FILTER (WHERE d > cutoff_days AND d <= 30) AS critical_count,
+         count(*) FILTER (WHERE d IS NULL OR d > 30) AS pending_count,
+         sum(CASE WHEN d IS NOT NULL AND cutoff_days IS NOT NULL AND d > cutoff_days THEN d - cutoff_days
+                  ELSE 0 END) AS overdue_days
+  FROM ranked_facts GROUP BY customer_id HAVING count(*) >= 2
+),
+scored AS (
+  SELECT *, {score_sql("invoice_count", "optimal_count", "acceptable_count", "critical_count")} AS score,
+         optimal_count AS on_time, acceptable_count + critical_count + pending_count AS late,
+         {half_even_sql("overdue_days", "invoice_count", 1)} AS avg_days_overdue
+  FROM ranking
+)"""
+
+RANKING_COUNTS_SQL = f"""WITH {RANKING_BASE_CTE}
+SELECT customer_id, invoice_count, optimal_count, acceptable_count, critical_count, pending_count FROM ranking"""
+
+AVG_DAYS_OVERDUE_SQL = f"WITH {RANKING_BASE_CTE}\nSELECT customer_id, avg_days_overdue FROM scored"
+
+GLOBAL_RANKING_SQL = f"""WITH {RANKING_BASE_CTE}
+SELECT s.customer_id, c.name, coalesce(c.national_id, 'no id') AS national_id,
+       CASE WHEN c.mobile IS NOT NULL AND c.mobile <> '' THEN c.mobile
+            WHEN c.phone IS NOT NULL AND c.phone <> '' THEN c.phone ELSE 'no phone' END AS phone,
+       coalesce(c.email, 'no email') AS email, coalesce(c.address, 'no address') AS address, c.status,
+       s.score, {tier_sql("s.score", "s.invoice_count")} AS tier, s.invoice_count, s.on_time, s.late,
+       s.avg_days_overdue
+FROM scored s JOIN customers c ON c.customer_id = s.customer_id
+ORDER BY s.score ASC, s.customer_id ASC LIMIT 50"""
+
+GLOBAL_RANKING_TOTALS_SQL = f"""WITH {RANKING_BASE_CTE}
+SELECT 1 AS page, 50 AS size, count(*) AS total_customers, CAST(ceil(count(*) / 50.0) AS BIGINT) AS total_pages
+FROM scored"""
+
+GLOBAL_STATS_SQL = f"""WITH {RANKING_BASE_CTE},
+tiers AS (SELECT *, {tier_sql("score", "invoice_count")} AS tier,
+                 CAST(round(score * 100) AS BIGINT) AS cents FROM scored)
+SELECT count(*) AS customers,
+       count(*) FILTER (WHERE tier = 'LOW') AS low, count(*) FILTER (WHERE tier = 'MEDIUM') AS medium,
+       count(*) FILTER (WHERE tier = 'HIGH') AS high, count(*) FILTER (WHERE tier = 'CRITICAL') AS critical,
+       {half_even_sql("coalesce(sum(cents), 0)", "count(*) * 100", 1)} AS mean_score,
+       CAST(coalesce(sum(invoice_count), 0) AS BIGINT) AS invoice_total,
+       CAST(coalesce(sum(on_time), 0) AS BIGINT) AS on_time_total,
+       CAST(coalesce(sum(late), 0) AS BIGINT) AS late_total
+FROM tiers"""

@@ -23,8 +23,9 @@ from pyspark.sql import functions as F
 
 from billtide.config import DEFAULT_POLICY, Policy
 from billtide.functions.periods import PERIODS, WEIGHTS
-from billtide.functions.rounding import pct_half_even, ratio_half_even
-from billtide.operators.invoices import billable, customer_dimension, invoice_facts, issued_between
+from billtide.functions.rounding import half_even_sql, pct_half_even, ratio_half_even
+from billtide.operators.invoices import (FACTS_CTE, billable, billable_sql, customer_dimension, invoice_facts,
+                                      issued_between)
 from billtide.sources.conform import current_settings
 from billtide.sources.tables import BillingTables
 
@@ -181,3 +182,90 @@ def annual_summary_all_years(tables: BillingTables, policy: Policy = DEFAULT_POL
         F.col("group_total").alias("year_total"),
         pct_half_even(F.col("invoice_count"), F.col("group_total")).alias("share_pct"),
     )
+
+
+# Reference SQL.  `active_facts` holds the billable invoices of active
+# customers with settings; each report groups it by its key.
+ACTIVE_FACTS_CTE = f"""{FACTS_CTE},
+active_facts AS (
+  SELECT f.* FROM facts f JOIN customers c ON c.customer_id = f.customer_id
+  WHERE c.status = 'ACTIVE' AND f.has_settings AND {billable_sql('f.')}
+),
+period_list(position, period, weight) AS (
+  VALUES (1, 'OPTIMAL', 100), (2, 'ACCEPTABLE', 75), (3, 'CRITICAL', 40), (4, 'PENDING', 0),
+         (5, 'NO_PAYMENT', 0)
+)"""
+
+
+def _behavior_sql(where: str, key: str | None, keys_sql: str | None, total_name: str,
+                  extra: str = "") -> str:
+    """Five zero-filled period rows per key of `active_facts` filtered by ``where``."""
+    k = f"{key}, " if key else ""
+    on = f"a.{key} IS NOT DISTINCT FROM g.{key} AND " if key else ""
+    tot_on = f"t.{key} IS NOT DISTINCT FROM g.{key}" if key else "true"
+    groups = keys_sql if key else "SELECT 1 AS one"
+    share = half_even_sql("100 * coalesce(a.n, 0)", "coalesce(t.total, 0)", 2)
+    mean = half_even_sql("a.dsum", "a.dn", 1, "NULL")
+    return f"""WITH {ACTIVE_FACTS_CTE},
+sel AS (SELECT * FROM active_facts WHERE {where}),
+groups AS ({groups}),
+agg AS (SELECT {k}period, count(*) AS n, sum(amount_paid) AS amt, sum(d) AS dsum, count(d) AS dn
+        FROM sel GROUP BY {k}period),
+totals AS (SELECT {k}count(*) AS total FROM sel {"GROUP BY " + key if key else ""})
+SELECT {"g." + key + ", " if key else ""}p.period, coalesce(a.n, 0) AS invoice_count,
+       CAST(coalesce(a.amt, 0) AS DOUBLE) AS amount_paid, {share} AS share_pct,
+       CASE WHEN coalesce(a.dn, 0) > 0 AND a.dsum <> 0 THEN {mean} END AS mean_days_to_pay,
+       p.weight, {extra}coalesce(t.total, 0) AS {total_name}
+FROM groups g CROSS JOIN period_list p
+LEFT JOIN agg a ON {on}a.period = p.period
+LEFT JOIN totals t ON {tot_on}"""
+
+
+PAYMENT_BEHAVIOR_SQL = _behavior_sql(
+    "issued_on >= DATE '2024-10-01' AND issued_on < DATE '2024-11-01'", None, None, "invoice_total",
+    "'2024-10' AS start_month, ")
+
+PAYMENT_BEHAVIOR_BY_ZONE_SQL = _behavior_sql(
+    "issued_on >= DATE '2024-10-01' AND issued_on < DATE '2024-11-01'", "zone",
+    "SELECT DISTINCT s.zone FROM current_settings s JOIN customers c ON c.customer_id = s.customer_id "
+    "WHERE c.status = 'ACTIVE'", "zone_total")
+
+PAYMENT_BEHAVIOR_BY_MONTH_SQL = _behavior_sql(
+    "true", "month",
+    "SELECT strftime(m, '%Y-%m') AS month FROM (SELECT unnest(generate_series("
+    "CAST(date_trunc('month', min(issued_on)) AS DATE), CAST(date_trunc('month', max(issued_on)) AS DATE), "
+    "INTERVAL 1 MONTH)) AS m FROM active_facts) WHERE m IS NOT NULL", "month_total"
+).replace("sel AS (SELECT * FROM active_facts WHERE true)",
+          "sel AS (SELECT *, strftime(issued_on, '%Y-%m') AS month FROM active_facts)")
+
+ANNUAL_MONTHS_SQL = f"""WITH {ACTIVE_FACTS_CTE},
+sel AS (SELECT *, strftime(issued_on, '%Y-%m') AS month FROM active_facts
+        WHERE issued_on >= DATE '2024-01-01' AND issued_on < DATE '2025-01-01'),
+months AS (SELECT month, count(*) AS total, sum(amount_paid) AS amt FROM sel GROUP BY month),
+agg AS (SELECT month, period, count(*) AS n FROM sel GROUP BY month, period)
+SELECT m.month, p.period, coalesce(a.n, 0) AS invoice_count, m.total AS month_total,
+       {half_even_sql("100 * coalesce(a.n, 0)", "m.total", 2)} AS share_pct,
+       CAST(m.amt AS DOUBLE) AS month_amount_paid
+FROM months m CROSS JOIN period_list p
+LEFT JOIN agg a ON a.month = m.month AND a.period = p.period"""
+
+ANNUAL_SUMMARY_SQL = f"""WITH {ACTIVE_FACTS_CTE},
+sel AS (SELECT * FROM active_facts WHERE issued_on >= DATE '2024-01-01' AND issued_on < DATE '2025-01-01'),
+agg AS (SELECT period, count(*) AS n FROM sel GROUP BY period),
+tot AS (SELECT count(*) AS total FROM sel)
+SELECT p.period, coalesce(a.n, 0) AS invoice_count, t.total AS year_total,
+       {half_even_sql("100 * coalesce(a.n, 0)", "t.total", 2)} AS share_pct
+FROM period_list p CROSS JOIN tot t LEFT JOIN agg a ON a.period = p.period"""
+
+ANNUAL_SUMMARY_ALL_YEARS_SQL = f"""WITH {ACTIVE_FACTS_CTE},
+sel AS (SELECT *, year(issued_on) AS year FROM active_facts),
+years AS (SELECT unnest(generate_series(min(year), max(year))) AS year FROM sel),
+agg AS (SELECT year, period, count(*) AS n FROM sel GROUP BY year, period),
+tot AS (SELECT year, count(*) AS total FROM sel GROUP BY year)
+SELECT CAST(y.year AS INTEGER) AS year, p.period, coalesce(a.n, 0) AS invoice_count,
+       coalesce(t.total, 0) AS year_total,
+       {half_even_sql("100 * coalesce(a.n, 0)", "coalesce(t.total, 0)", 2)} AS share_pct
+FROM years y CROSS JOIN period_list p
+LEFT JOIN agg a ON a.year = y.year AND a.period = p.period
+LEFT JOIN tot t ON t.year = y.year
+WHERE y.year IS NOT NULL"""

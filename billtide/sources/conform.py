@@ -187,3 +187,52 @@ def billing_quality_job(tables: BillingTables, out_dir: str, load_id: str) -> Da
         .partitionBy("load_id").option("partitionOverwriteMode", "dynamic") \
         .parquet(f"{out_dir}/billing_quality_checks")
     return checks
+
+
+# Reference SQL: the current (highest setting_id) settings row per customer, typed.
+CURRENT_SETTINGS_CTE = """current_settings AS (
+  SELECT customer_id, setting_id, cutoff_days, zone,
+         coalesce(lower(trim(late_fee)) = 'on', false) AS late_fee_on,
+         coalesce(lower(trim(reconnection)) = 'on', false) AS reconnection_on,
+         CASE WHEN regexp_full_match(suspended_at, '\\d{4}-\\d{2}-\\d{2} \\d{2}:\\d{2}:\\d{2}')
+              THEN try_cast(suspended_at AS TIMESTAMP) END AS suspended_at,
+         CASE WHEN regexp_full_match(retired_on, '\\d{4}-\\d{2}-\\d{2}')
+              THEN try_cast(retired_on AS DATE) END AS retired_on,
+         coalesce(retired_on = '0000-00-00', false) AS retired_is_zero
+  FROM (SELECT *, row_number() OVER (PARTITION BY customer_id ORDER BY setting_id DESC) AS rn
+        FROM customer_settings)
+  WHERE rn = 1
+)"""
+
+CONFORM_SETTINGS_SQL = f"""WITH {CURRENT_SETTINGS_CTE}
+SELECT customer_id, setting_id, cutoff_days, zone, late_fee_on, reconnection_on, suspended_at,
+       retired_on, retired_is_zero
+FROM current_settings"""
+
+CONFORM_PAYMENTS_SQL = """SELECT DISTINCT payment_id, invoice_id, customer_id, paid_at, operator_id, amount, method,
+       extracted_at
+FROM payments"""
+
+BILLING_QUALITY_SQL = """WITH per_payment AS (
+  SELECT payment_id, count(*) AS copies, any_value(invoice_id) AS invoice_id, any_value(amount) AS amount
+  FROM payments GROUP BY payment_id
+), ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY customer_id ORDER BY setting_id DESC) AS rn
+  FROM customer_settings
+)
+SELECT 'payments' AS table_name, 'payment_repeated' AS rule,
+       CAST(coalesce(sum(copies - 1), 0) AS BIGINT) AS violations FROM per_payment
+UNION ALL SELECT 'payments', 'payment_orphan', count(*) FROM per_payment
+  WHERE invoice_id NOT IN (SELECT invoice_id FROM invoices)
+UNION ALL SELECT 'payments', 'payment_nonpositive', count(*) FROM per_payment WHERE amount <= 0
+UNION ALL SELECT 'customer_settings', 'settings_duplicate', count(*) FROM ranked WHERE rn > 1
+UNION ALL SELECT 'customer_settings', 'settings_orphan', count(*) FROM customer_settings
+  WHERE customer_id NOT IN (SELECT customer_id FROM customers)
+UNION ALL SELECT 'customer_settings', 'settings_zero_date', count(*) FROM customer_settings
+  WHERE suspended_at = '0000-00-00 00:00:00' OR retired_on = '0000-00-00'
+UNION ALL SELECT 'invoices', 'invoice_paid_before_issue', count(*) FROM invoices WHERE paid_on < issued_on
+UNION ALL SELECT 'invoices', 'invoice_paid_without_date', count(*) FROM invoices
+  WHERE status = 'PAID' AND paid_on IS NULL
+UNION ALL SELECT 'invoices', 'invoice_no_status', count(*) FROM invoices WHERE status IS NULL
+UNION ALL SELECT 'customers', 'customer_without_settings', count(*) FROM customers
+  WHERE customer_id NOT IN (SELECT customer_id FROM customer_settings)"""

@@ -65,3 +65,8 @@ def copy_billing(spark: SparkSession, read: Callable[[str], DataFrame], lake: st
     for part in counts[1:]:
         out = out.unionByName(part)
     return out
+
+
+# Reference SQL: the row count of each copied table.
+READ_BILLING_SQL = " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, count(*) AS row_count FROM {t}" for t in BILLING_TABLES)

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from billtide.config import DEFAULT_POLICY, Policy
-from billtide.operators.invoices import classify
+from billtide.operators.invoices import INVOICE_PERIODS_SQL, classify
 from billtide.sources.conform import conform_settings
 from billtide.sources.tables import PAYMENTS_SCHEMA
 
@@ -179,3 +179,9 @@ def run_period_upsert(spark: SparkSession, invoices: DataFrame, raw_settings: Da
     if not seeded:
         _write_batch(initial_periods(invoices, settings, policy), table, -1)
     return read_upserts(spark, table, "invoice_id")
+
+
+# Reference SQL: once every extract has arrived, the period table equals the
+# batch classification of every invoice.
+INVOICE_PERIOD_UPSERT_SQL = "SELECT invoice_id, customer_id, first_paid_on, days_to_pay, amount_paid, period " \
+    "FROM (" + INVOICE_PERIODS_SQL + ")"
