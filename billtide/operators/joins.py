@@ -38,11 +38,23 @@ def find_hot_keys(facts: DataFrame, key: str, share: float) -> list:
     return sorted(r[0] for r in rows)
 
 
+# Hot keys found per application, input files and share: the statistic is
+# computed once per load and session, like a table statistic, not per query.
+_HOT_KEYS: dict[tuple, list] = {}
+
+
 def hot_customers(tables: BillingTables) -> list:
-    """Customers holding at least the configured share of invoices (built once)."""
-    share = hot_share(tables.spark)
-    return tables.memo(("hot_customers", share),
-                       lambda: find_hot_keys(tables.invoices.select("customer_id"), "customer_id", share))
+    """Customers holding at least the configured share of invoices (computed once per load)."""
+    spark = tables.spark
+    share = hot_share(spark)
+
+    def build() -> list:
+        key = (spark.sparkContext.applicationId, tuple(sorted(tables.invoices.inputFiles())), share)
+        if key not in _HOT_KEYS:
+            _HOT_KEYS[key] = find_hot_keys(tables.invoices.select("customer_id"), "customer_id", share)
+        return _HOT_KEYS[key]
+
+    return tables.memo(("hot_customers", share), build)
 
 
 def join_on_key(facts: DataFrame, dim: DataFrame, key: str, how: str, hot: list) -> DataFrame:
