@@ -8,6 +8,8 @@ There is no lateness cutoff on the payment date: a payment that arrives weeks
 late still updates its invoice.  Copies of a payment are identical rows, so
 they share extracted_at; deduplication state is therefore kept only within a
 watermark on extracted_at, which bounds it without ever letting a copy in.
+Extracts must land in extraction order: a row that falls behind the
+watermark would be skipped, so a run that sees one fails instead.
 
 The sink is an upsert table written as a change log: every micro-batch writes
 the changed keys into its own ``batch_id`` partition (overwritten if the
@@ -117,6 +119,19 @@ def compact_upserts(spark: SparkSession, table: str, key: str) -> None:
     _latest(rows, key).write.mode("errorifexists").parquet(f"{table}/snapshots/upto={upto}")
 
 
+def _check_no_rows_dropped(query) -> None:
+    """Fail loudly if an extract arrived out of extraction order (its rows fell behind the watermark)."""
+    dropped = 0
+    for progress in query.recentProgress:
+        for op in progress.get("stateOperators", []) if isinstance(progress, dict) else progress.stateOperators:
+            value = op.get("numRowsDroppedByWatermark", 0) if isinstance(op, dict) else op.numRowsDroppedByWatermark
+            dropped += int(value or 0)
+    if dropped:
+        raise RuntimeError(
+            f"{dropped} payment rows arrived more than {DEDUP_HORIZON} behind the newest extract and were "
+            "not applied; land extracts in extraction order, or replay them with a new checkpoint")
+
+
 def run_payment_rollup(spark: SparkSession, landing: str, table: str, checkpoint: str,
                        max_files_per_trigger: int | None = None) -> DataFrame:
     """Process every extract now in ``landing`` (resuming from ``checkpoint``); return the table."""
@@ -127,6 +142,7 @@ def run_payment_rollup(spark: SparkSession, landing: str, table: str, checkpoint
              .trigger(availableNow=True)
              .start())
     query.awaitTermination()
+    _check_no_rows_dropped(query)
     return read_upserts(spark, table, "invoice_id")
 
 
@@ -176,6 +192,7 @@ def run_period_upsert(spark: SparkSession, invoices: DataFrame, raw_settings: Da
              .trigger(availableNow=True)
              .start())
     query.awaitTermination()
+    _check_no_rows_dropped(query)
     if not seeded:
         _write_batch(initial_periods(invoices, settings, policy), table, -1)
     return read_upserts(spark, table, "invoice_id")
