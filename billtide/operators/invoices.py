@@ -1,15 +1,17 @@
 """Classified invoice facts.
 
 Every report starts from the same fact: an invoice joined to its customer's
-attributes (status, name, cutoff, zone) and to its payment rollup, with the
-payment date, days to pay, cutoff date and payment period derived from them.
-Reports differ in which invoices and customers they admit; `invoice_facts`
-takes those choices as arguments so each report states its population once.
-
-Plan: invoice filters (dates, status, amount) reach the Parquet scan; the
-customer dimension (customers joined to current settings, both one row per
-customer) is filtered before it meets the invoices; the join to it is
-skew-safe (see `joins`); the payment rollup joins on invoice_id.
+attributes (status, cutoff, zone, whether a settings row exists) and to its
+payment rollup, with the payment date, days to pay, cutoff date and payment
+period derived from them.  Reports differ only in which invoices and
+customers they admit, so each is a filter over the classified invoices
+(`invoice_facts`) followed by its own aggregate.
+
+Plan: the classified invoices are built once per load -- customer attributes
+(customers fully joined to current settings, one row per customer) meet the
+invoices through a skew-safe join (see `joins`), the payment rollup joins on
+invoice_id -- and a load job stores them partitioned by issue month, so a
+report over a date range reads only that range's folders.
 """
 
 from __future__ import annotations
@@ -39,28 +41,6 @@ def issued_between(start: dt.date, end: dt.date) -> Column:
     return (F.col("issued_on") >= F.lit(start)) & (F.col("issued_on") < F.lit(end))
 
 
-def customer_dimension(tables: BillingTables, statuses: tuple[str, ...] | None = None,
-                       require_settings: bool = False, zone: int | None = None,
-                       customer_columns: tuple[str, ...] = ()) -> DataFrame:
-    """Per-customer attributes: customer_status, chosen customer columns, cutoff and zone.
-
-    ``statuses`` keeps customers whose status equals one of them exactly;
-    ``require_settings`` drops customers without a settings row; ``zone``
-    keeps one zone (0 is a real zone; a NULL zone never matches).
-    """
-    cust = tables.customers.select("customer_id", F.col("status").alias("customer_status"),
-                                   *customer_columns)
-    if statuses is not None:
-        cust = cust.filter(F.col("customer_status").isin(list(statuses)))
-    settings = current_settings(tables).select("customer_id", "cutoff_days", "zone")
-    if zone is not None:
-        settings = settings.filter(F.col("zone") == F.lit(int(zone)))
-        require_settings = True
-    if require_settings:
-        return cust.join(settings, "customer_id", "inner")
-    return cust.join(settings, "customer_id", "left")
-
-
 def classify(facts: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Add payment dates, days to pay, cutoff date, amount paid and period.
 
@@ -79,35 +59,89 @@ def classify(facts: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     ).drop("amount_paid").withColumnRenamed("_amount_paid", "amount_paid")
 
 
-def invoice_facts(tables: BillingTables, dim: DataFrame, how: str = "inner",
-                  invoice_filter: Column | None = None,
-                  invoice_columns: tuple[str, ...] = ("invoice_id", "customer_id", "issued_on", "total", "status"),
-                  policy: Policy = DEFAULT_POLICY) -> DataFrame:
-    """Invoices joined to a customer dimension and their payment rollup, classified."""
-    inv = tables.invoices
-    if invoice_filter is not None:
-        inv = inv.filter(invoice_filter)
-    inv = inv.select(*invoice_columns)
-    with_dim = join_on_key(inv, dim, "customer_id", how, hot_customers(tables))
+FACT_COLUMNS = ("invoice_id", "customer_id", "issued_on", "status", "total", "customer_status",
+                "has_settings", "cutoff_days", "zone", "first_paid_at", "first_paid_on", "days_to_pay",
+                "cutoff_date", "amount_paid", "operator_id", "period")
+
+
+def customer_attributes(tables: BillingTables) -> DataFrame:
+    """One row per customer id known to customers or settings: status, cutoff, zone, has_settings."""
+    cust = tables.customers.select("customer_id", F.col("status").alias("customer_status"))
+    settings = current_settings(tables).select("customer_id", "cutoff_days", "zone",
+                                               F.lit(True).alias("has_settings"))
+    return cust.join(settings, "customer_id", "full_outer") \
+        .withColumn("has_settings", F.coalesce(F.col("has_settings"), F.lit(False)))
+
+
+def build_classified_invoices(tables: BillingTables, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """Every invoice with its customer's attributes, payment rollup and payment period.
+
+    The join to customer attributes is skew-safe; the rollup joins on
+    invoice_id.  Reports are filters and aggregates over this one table.
+    """
+    inv = tables.invoices.select("invoice_id", "customer_id", "issued_on", "status", "total")
+    with_dim = join_on_key(inv, customer_attributes(tables), "customer_id", "left", hot_customers(tables))
     with_pay = with_dim.join(rollup_of(tables), "invoice_id", "left")
-    return classify(with_pay, policy)
+    return classify(with_pay, policy).select(
+        *FACT_COLUMNS[:6], F.coalesce(F.col("has_settings"), F.lit(False)).alias("has_settings"),
+        *FACT_COLUMNS[7:11], F.col("days_to_pay").cast("int").alias("days_to_pay"), "cutoff_date",
+        F.col("amount_paid").cast("decimal(22,2)").alias("amount_paid"), "operator_id", "period")
+
+
+def classified_invoices(tables: BillingTables, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """The classified invoices of a bundle: its stored table when present, else built once."""
+    if tables.facts is not None and policy == DEFAULT_POLICY:
+        return tables.facts
+    return tables.memo(("classified", policy), lambda: build_classified_invoices(tables, policy))
+
+
+def in_issue_range(facts: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
+    """Invoices issued in [start, end); stored tables also prune their issue-month folders."""
+    out = facts.filter(issued_between(start, end))
+    if "issue_month" in facts.columns:
+        last = end - dt.timedelta(days=1)
+        out = out.filter((F.col("issue_month") >= F.lit(start.strftime("%Y-%m")))
+                         & (F.col("issue_month") <= F.lit(last.strftime("%Y-%m"))))
+    return out
+
+
+def invoice_facts(tables: BillingTables, statuses: tuple[str, ...] | None = None,
+                  require_settings: bool = False, zone: int | None = None, billable_only: bool = False,
+                  issued: tuple[dt.date, dt.date] | None = None,
+                  policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """Classified invoices of one report population.
+
+    ``statuses`` keeps customers whose status equals one of them exactly;
+    ``require_settings`` drops customers without a settings row; ``zone``
+    keeps one zone (0 is a real zone; a NULL zone never matches);
+    ``billable_only`` keeps a status other than VOID and a positive total;
+    ``issued`` keeps the half-open issue-date range [start, end).
+    """
+    facts = classified_invoices(tables, policy)
+    if issued is not None:
+        facts = in_issue_range(facts, *issued)
+    if billable_only:
+        facts = facts.filter(billable())
+    if statuses is not None:
+        facts = facts.filter(F.col("customer_status").isin(list(statuses)))
+    if zone is not None:
+        facts = facts.filter(F.col("zone") == F.lit(int(zone)))
+        require_settings = True
+    if require_settings:
+        facts = facts.filter(F.col("has_settings"))
+    return facts
 
 
 def invoice_periods(tables: BillingTables, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Every invoice, any status or customer, with its payment period."""
-    settings = current_settings(tables).select("customer_id", "cutoff_days")
-    facts = invoice_facts(tables, settings, "left", policy=policy)
-    return facts.select(
+    return invoice_facts(tables, policy=policy).select(
         "invoice_id", "customer_id", "issued_on", "status", "cutoff_days", "cutoff_date",
-        "first_paid_on", F.col("days_to_pay").cast("int").alias("days_to_pay"),
-        F.col("amount_paid").cast("decimal(22,2)").alias("amount_paid"), "period",
-    )
+        "first_paid_on", "days_to_pay", "amount_paid", "period")
 
 
 def invoice_flags(tables: BillingTables, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Per invoice: paid flag, arrears flag and uncapped collected percentage."""
-    settings = current_settings(tables).select("customer_id", "cutoff_days")
-    facts = invoice_facts(tables, settings, "left", policy=policy)
+    facts = invoice_facts(tables, policy=policy)
     paid = F.col("amount_paid").cast("double")
     total = F.col("total").cast("double")
     return facts.select(
@@ -121,16 +155,14 @@ def invoice_flags(tables: BillingTables, policy: Policy = DEFAULT_POLICY) -> Dat
 def invoice_analysis(tables: BillingTables, start: dt.date, end: dt.date, zone: int | None = None,
                      policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Classified invoices of active customers with settings, issued in [start, end)."""
-    dim = customer_dimension(tables, statuses=("ACTIVE",), require_settings=True, zone=zone,
-                             customer_columns=("name",))
-    facts = invoice_facts(tables, dim, "inner",
-                          invoice_filter=issued_between(start, end) & billable(),
-                          policy=policy)
-    return facts.select(
+    facts = invoice_facts(tables, statuses=("ACTIVE",), require_settings=True, zone=zone,
+                          billable_only=True, issued=(start, end), policy=policy)
+    names = tables.customers.select("customer_id", "name")
+    rows = join_on_key(facts, names, "customer_id", "inner", hot_customers(tables))
+    return rows.select(
         "invoice_id", "customer_id", F.col("name").alias("customer_name"), "issued_on",
-        "cutoff_days", "cutoff_date", "first_paid_on", "status", "total",
-        F.col("amount_paid").cast("decimal(22,2)").alias("amount_paid"), "period",
-        F.col("days_to_pay").cast("int").alias("days_to_pay"), "zone", "operator_id",
+        "cutoff_days", "cutoff_date", "first_paid_on", "status", "total", "amount_paid", "period",
+        "days_to_pay", "zone", "operator_id",
     )
 
 

@@ -24,7 +24,7 @@ from billtide.functions.periods import ranking_flags
 from billtide.functions.rounding import half_even_sql, ratio_half_even
 from billtide.functions.scores import HIGH, LOW, MEDIUM, CRITICAL, payment_score, risk_tier
 from billtide.operators.customers import score_sql, tier_sql
-from billtide.operators.invoices import FACTS_CTE, billable, billable_sql, customer_dimension, invoice_facts
+from billtide.operators.invoices import FACTS_CTE, billable_sql, invoice_facts
 from billtide.sources.tables import BillingTables
 
 
@@ -32,8 +32,7 @@ def ranking_base(tables: BillingTables, threshold: int | None = None,
                  policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Per active customer with at least ``threshold`` billable invoices: independent counts and overdue sum."""
     threshold = policy.min_rated_invoices if threshold is None else int(threshold)
-    dim = customer_dimension(tables, statuses=("ACTIVE",), require_settings=False)
-    facts = invoice_facts(tables, dim, "inner", invoice_filter=billable(), policy=policy)
+    facts = invoice_facts(tables, statuses=("ACTIVE",), billable_only=True, policy=policy)
     d, c = F.col("days_to_pay"), F.col("cutoff_days")
     flags = ranking_flags(d, c, policy)
     overdue = F.when(d.isNotNull() & c.isNotNull() & (d > c), d - c).otherwise(F.lit(0))

@@ -24,18 +24,16 @@ from pyspark.sql import functions as F
 from billtide.config import DEFAULT_POLICY, Policy
 from billtide.functions.periods import PERIODS, WEIGHTS
 from billtide.functions.rounding import half_even_sql, pct_half_even, ratio_half_even
-from billtide.operators.invoices import (FACTS_CTE, billable, billable_sql, customer_dimension, invoice_facts,
-                                      issued_between)
+from billtide.operators.invoices import FACTS_CTE, billable_sql, invoice_facts
 from billtide.sources.conform import current_settings
 from billtide.sources.tables import BillingTables
 
 
-def active_facts(tables: BillingTables, invoice_filter: Column | None, zone: int | None = None,
+def active_facts(tables: BillingTables, issued: tuple[dt.date, dt.date] | None, zone: int | None = None,
                  policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Billable invoices of active customers with a settings row, classified."""
-    dim = customer_dimension(tables, statuses=("ACTIVE",), require_settings=True, zone=zone)
-    cond = billable() if invoice_filter is None else invoice_filter & billable()
-    return invoice_facts(tables, dim, "inner", invoice_filter=cond, policy=policy)
+    return invoice_facts(tables, statuses=("ACTIVE",), require_settings=True, zone=zone, billable_only=True,
+                         issued=issued, policy=policy)
 
 
 def _key(p: str) -> str:
@@ -103,7 +101,7 @@ def behavior_columns(total_name: str) -> list[Column]:
 def payment_behavior(tables: BillingTables, start: dt.date, end: dt.date, zone: int | None = None,
                      policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Five rows for [start, end): invoices, amount paid, share and mean days per period."""
-    facts = active_facts(tables, issued_between(start, end), zone, policy)
+    facts = active_facts(tables, (start, end), zone, policy)
     rows = period_rows(period_profile(facts, []), [])
     cols = behavior_columns("invoice_total")
     return rows.select(*cols[:-1], F.lit(start.strftime("%Y-%m")).alias("start_month"), cols[-1])
@@ -112,7 +110,7 @@ def payment_behavior(tables: BillingTables, start: dt.date, end: dt.date, zone:
 def payment_behavior_by_zone(tables: BillingTables, start: dt.date, end: dt.date,
                              policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """The payment behaviour report of every zone of active customers, NULL zone included."""
-    facts = active_facts(tables, issued_between(start, end), None, policy)
+    facts = active_facts(tables, (start, end), None, policy)
     profile = period_profile(facts, ["zone"])
     active = tables.customers.filter(F.col("status") == F.lit("ACTIVE")).select("customer_id")
     zones = current_settings(tables).join(active, "customer_id", "left_semi").select("zone").distinct()
@@ -146,7 +144,7 @@ def annual_months(tables: BillingTables, year: int, zone: int | None = None,
                   policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Months of one year that have invoices, five period rows each."""
     start, end = _year_bounds(year)
-    facts = active_facts(tables, issued_between(start, end), zone, policy) \
+    facts = active_facts(tables, (start, end), zone, policy) \
         .withColumn("month", _month_key(F.col("issued_on")))
     rows = period_rows(period_profile(facts, ["month"]), ["month"])
     return rows.select(
@@ -160,7 +158,7 @@ def annual_summary(tables: BillingTables, year: int, zone: int | None = None,
                    policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Five rows for one year: invoice count and share per period."""
     start, end = _year_bounds(year)
-    facts = active_facts(tables, issued_between(start, end), zone, policy)
+    facts = active_facts(tables, (start, end), zone, policy)
     rows = period_rows(period_profile(facts, []), [])
     return rows.select(
         "period", "invoice_count", F.col("group_total").alias("year_total"),

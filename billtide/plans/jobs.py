@@ -4,7 +4,8 @@ These are the functions a scheduler calls.  Each reads the raw tables of the
 load at ``path`` (customers, customer_settings, invoices, payments), runs one
 report or step, writes the outputs the step is responsible for into the lake
 folder of that load (see `billtide.config.dataset_dir`), and returns the
-result as a DataFrame.  Parameters default to the billing team's usual
+result as a DataFrame.  Invoice reports read the load's stored classified
+invoices (`billtide.plans.facts`), which the first of them builds.  Parameters default to the billing team's usual
 values; every job accepts them as keyword arguments.
 """
 
@@ -27,6 +28,7 @@ from billtide.operators import sampling as sm
 from billtide.operators.payments import rollup_of
 from billtide.plans import documents as docs
 from billtide.plans import model as ml
+from billtide.plans.facts import load_with_facts
 from billtide.plans.registry import ModelRegistry
 from billtide.plans.registry import latest_model_info as _latest_model_info
 from billtide.plans.registry import model_runs as _model_runs
@@ -78,11 +80,11 @@ def payment_rollup(spark: SparkSession, path: str) -> DataFrame:
 
 
 def invoice_periods(spark: SparkSession, path: str) -> DataFrame:
-    return inv.invoice_periods(load_billing(spark, path))
+    return inv.invoice_periods(load_with_facts(spark, path))
 
 
 def invoice_flags(spark: SparkSession, path: str) -> DataFrame:
-    return inv.invoice_flags(load_billing(spark, path))
+    return inv.invoice_flags(load_with_facts(spark, path))
 
 
 def period_catalog(spark: SparkSession, path: str) -> DataFrame:
@@ -92,7 +94,7 @@ def period_catalog(spark: SparkSession, path: str) -> DataFrame:
 
 def invoice_analysis(spark: SparkSession, path: str, start=DEFAULT_START, end=DEFAULT_END,
                      zone: int | None = None) -> DataFrame:
-    return inv.invoice_analysis(load_billing(spark, path), as_date(start, DEFAULT_START),
+    return inv.invoice_analysis(load_with_facts(spark, path), as_date(start, DEFAULT_START),
                                 as_date(end, DEFAULT_END), zone)
 
 
@@ -100,37 +102,37 @@ def payment_behavior(spark: SparkSession, path: str, start=DEFAULT_START, end=DE
                      zone: int | None = None) -> DataFrame:
     """Five-row payment behaviour report, written under reports/payment_behavior."""
     s, e = as_date(start, DEFAULT_START), as_date(end, DEFAULT_END)
-    report = rp.payment_behavior(load_billing(spark, path), s, e, zone)
+    report = rp.payment_behavior(load_with_facts(spark, path), s, e, zone)
     key = f"start={s.isoformat()}/end={e.isoformat()}/zone={'all' if zone is None else zone}"
     return _written(report, f"{dataset_dir(spark, path)}/reports/payment_behavior/{key}")
 
 
 def payment_behavior_by_zone(spark: SparkSession, path: str, start=DEFAULT_START,
                              end=DEFAULT_END) -> DataFrame:
-    return rp.payment_behavior_by_zone(load_billing(spark, path), as_date(start, DEFAULT_START),
+    return rp.payment_behavior_by_zone(load_with_facts(spark, path), as_date(start, DEFAULT_START),
                                        as_date(end, DEFAULT_END))
 
 
 def payment_behavior_by_month(spark: SparkSession, path: str) -> DataFrame:
-    return rp.payment_behavior_by_month(load_billing(spark, path))
+    return rp.payment_behavior_by_month(load_with_facts(spark, path))
 
 
 def annual_months(spark: SparkSession, path: str, year: int = DEFAULT_YEAR, zone: int | None = None) -> DataFrame:
-    return rp.annual_months(load_billing(spark, path), int(year), zone)
+    return rp.annual_months(load_with_facts(spark, path), int(year), zone)
 
 
 def annual_summary(spark: SparkSession, path: str, year: int = DEFAULT_YEAR, zone: int | None = None) -> DataFrame:
-    return rp.annual_summary(load_billing(spark, path), int(year), zone)
+    return rp.annual_summary(load_with_facts(spark, path), int(year), zone)
 
 
 def annual_summary_all_years(spark: SparkSession, path: str) -> DataFrame:
-    return rp.annual_summary_all_years(load_billing(spark, path))
+    return rp.annual_summary_all_years(load_with_facts(spark, path))
 
 
 def annual_report_document(spark: SparkSession, path: str, year: int = DEFAULT_YEAR,
                            zone: int | None = None) -> DataFrame:
     """The annual report as one document, also written as a JSON file per year and zone."""
-    doc = docs.annual_report_document(load_billing(spark, path), int(year), zone)
+    doc = docs.annual_report_document(load_with_facts(spark, path), int(year), zone)
     out = f"{dataset_dir(spark, path)}/documents/annual/year={int(year)}/zone={'all' if zone is None else zone}"
     stored = _written(doc, out + "/table")
     docs.write_documents(stored.coalesce(1), out + "/json")
@@ -140,18 +142,18 @@ def annual_report_document(spark: SparkSession, path: str, year: int = DEFAULT_Y
 # --- customers and ranking ---------------------------------------------------
 
 def customer_period_counts(spark: SparkSession, path: str) -> DataFrame:
-    return cu.customer_period_counts(load_billing(spark, path))
+    return cu.customer_period_counts(load_with_facts(spark, path))
 
 
 def customer_history(spark: SparkSession, path: str, threshold: int = DEFAULT_POLICY.min_rated_invoices,
                      ids=None) -> DataFrame:
     policy = replace(DEFAULT_POLICY, min_rated_invoices=int(threshold))
-    return cu.customer_history(load_billing(spark, path), ids, policy)
+    return cu.customer_history(load_with_facts(spark, path), ids, policy)
 
 
 def customer_history_documents(spark: SparkSession, path: str) -> DataFrame:
     """One nested history document per customer, also written as JSON lines."""
-    d = docs.customer_history_documents(load_billing(spark, path))
+    d = docs.customer_history_documents(load_with_facts(spark, path))
     out = f"{dataset_dir(spark, path)}/documents/customer_history"
     stored = _written(d, out + "/table")
     docs.write_documents(stored, out + "/json")
@@ -160,31 +162,31 @@ def customer_history_documents(spark: SparkSession, path: str) -> DataFrame:
 
 def top_customers(spark: SparkSession, path: str, start=DEFAULT_START, end=DEFAULT_END, k: int = 100,
                   order: str = "best") -> DataFrame:
-    return cu.top_customers(load_billing(spark, path), as_date(start, DEFAULT_START),
+    return cu.top_customers(load_with_facts(spark, path), as_date(start, DEFAULT_START),
                             as_date(end, DEFAULT_END), int(k), order)
 
 
 def ranking_counts(spark: SparkSession, path: str, threshold: int = 2) -> DataFrame:
-    return rk.ranking_counts(load_billing(spark, path), threshold)
+    return rk.ranking_counts(load_with_facts(spark, path), threshold)
 
 
 def avg_days_overdue(spark: SparkSession, path: str, threshold: int = 2) -> DataFrame:
-    return rk.avg_days_overdue(load_billing(spark, path), threshold)
+    return rk.avg_days_overdue(load_with_facts(spark, path), threshold)
 
 
 def global_ranking(spark: SparkSession, path: str, page: int = 1, size: int = 50, order: str = "worst",
                    search: str | None = None, tier: str | None = None, unlimited: bool = False) -> DataFrame:
-    return rk.global_ranking(load_billing(spark, path), page, size, order, search, tier, unlimited)
+    return rk.global_ranking(load_with_facts(spark, path), page, size, order, search, tier, unlimited)
 
 
 def global_ranking_totals(spark: SparkSession, path: str, page: int = 1, size: int = 50,
                           search: str | None = None, tier: str | None = None,
                           unlimited: bool = False) -> DataFrame:
-    return rk.global_ranking_totals(load_billing(spark, path), page, size, search, tier, unlimited)
+    return rk.global_ranking_totals(load_with_facts(spark, path), page, size, search, tier, unlimited)
 
 
 def global_stats(spark: SparkSession, path: str) -> DataFrame:
-    return rk.global_stats(load_billing(spark, path))
+    return rk.global_stats(load_with_facts(spark, path))
 
 
 def search_customers(spark: SparkSession, path: str, term: str | None = "perez") -> DataFrame:

@@ -4,7 +4,8 @@ The four billing tables arrive as raw extracts of the operational database.
 They are read with a fixed schema, never inferred, so a changed extract fails
 loudly instead of silently changing types.  `BillingTables` bundles them with
 the lazily computed facts that several jobs share (deduplicated settings, the
-per-invoice payment rollup and the customers too large to shuffle as one key).
+per-invoice payment rollup, the customers too large to shuffle as one key)
+and, when a job stored it, the classified invoice table of the load.
 """
 
 from __future__ import annotations
@@ -92,6 +93,7 @@ class BillingTables:
     settings: DataFrame
     invoices: DataFrame
     payments: DataFrame
+    facts: DataFrame | None = None  # stored classified invoices of this load, when available
     _cache: dict = field(default_factory=dict, repr=False)
 
     @property
