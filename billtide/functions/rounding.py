@@ -5,7 +5,8 @@ rounding") at a fixed number of decimals.  Rounding a floating quotient can
 land on the wrong side of a tie (28.125 is exact, 2.675 is not), so the
 quotient is rounded in integer arithmetic instead: for ``num / den`` at ``k``
 decimals, divide ``num * 10**k`` by ``den`` with a remainder and round the
-integer result half to even.  Everything stays inside whole-stage codegen.
+integer result half to even.  The expression is built as one SQL text, so it
+costs a single call to construct and stays inside whole-stage codegen.
 """
 
 from __future__ import annotations
@@ -14,35 +15,36 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def _as_long(c: Column | int) -> Column:
-    return (c if isinstance(c, Column) else F.lit(c)).cast("long")
+def half_even_spark_sql(num: str, den: str, digits: int, empty: str = "0.0") -> str:
+    """Spark SQL text of ``num / den`` rounded half-even at ``digits`` decimals.
 
+    ``num`` and ``den`` are SQL expressions with integer values; without a
+    positive ``den`` the result is ``empty``.  Negative quotients round
+    symmetrically, as Python's ``round`` does.
+    """
+    scale = 10 ** digits
+    n = f"(CAST(({num}) AS BIGINT) * {scale})"
+    d = f"CAST(({den}) AS BIGINT)"
+    a = f"abs({n})"
+    q = f"({a} div {d})"
+    r = f"({a} % {d})"
+    mag = f"({q} + CASE WHEN 2 * {r} > {d} OR (2 * {r} = {d} AND {q} % 2 = 1) THEN 1 ELSE 0 END)"
+    signed = f"(CASE WHEN {n} < 0 THEN -{mag} ELSE {mag} END)"
+    return f"(CASE WHEN {d} > 0 THEN CAST({signed} AS DOUBLE) / {float(scale)} ELSE {empty} END)"
 
-def ratio_half_even(num: Column | int, den: Column | int, digits: int,
-                    empty: float | None = 0.0) -> Column:
-    """``num / den`` rounded half-even to ``digits`` decimals, as a double.
 
-    ``num`` and ``den`` are integer-valued; ``den`` must be positive for a
-    value, otherwise the result is ``empty``.  Negative quotients round
-    symmetrically, as Python's ``round`` does.
+def ratio_half_even(num: str, den: str, digits: int, empty: float | None = 0.0) -> Column:
+    """``num / den`` rounded half-even to ``digits`` decimals, as a double column.
+
+    ``num`` and ``den`` are SQL expressions over integer-valued columns.
     """
-    n = _as_long(num) * F.lit(10 ** digits)
-    d = _as_long(den)
-    safe = F.when(d > 0, d).otherwise(F.lit(1).cast("long"))
-    a = F.abs(n)
-    r = F.pmod(a, safe)
-    q = ((a - r) / safe).cast("long")  # exact: a - r is a multiple of safe
-    d = safe
-    up = (F.lit(2) * r > d) | ((F.lit(2) * r == d) & (F.pmod(q, F.lit(2)) == 1))
-    mag = F.when(up, q + 1).otherwise(q)
-    signed = F.when(n < 0, -mag).otherwise(mag)
-    value = signed.cast("double") / F.lit(float(10 ** digits))
-    return F.when(_as_long(den) > 0, value).otherwise(F.lit(empty).cast("double"))
-
-
-def pct_half_even(part: Column, whole: Column, digits: int = 2) -> Column:
+    fill = "CAST(NULL AS DOUBLE)" if empty is None else repr(float(empty))
+    return F.expr(half_even_spark_sql(num, den, digits, fill))
+
+
+def pct_half_even(part: str, whole: str, digits: int = 2) -> Column:
     """``100 * part / whole`` rounded half-even; 0 when ``whole`` is 0."""
-    return ratio_half_even(part * F.lit(100), whole, digits, 0.0)
+    return ratio_half_even(f"100 * ({part})", whole, digits, 0.0)
 
 
 def half_even_sql(num: str, den: str, digits: int, empty: str = "0.0") -> str:

@@ -55,7 +55,7 @@ def ranking_counts(tables: BillingTables, threshold: int | None = None,
 
 
 def _avg_overdue() -> Column:
-    return ratio_half_even(F.col("overdue_days"), F.col("invoice_count"), 1, 0.0)
+    return ratio_half_even("overdue_days", "invoice_count", 1, 0.0)
 
 
 def avg_days_overdue(tables: BillingTables, threshold: int | None = None,
@@ -67,12 +67,11 @@ def avg_days_overdue(tables: BillingTables, threshold: int | None = None,
 
 def _scored(tables: BillingTables, policy: Policy) -> DataFrame:
     base = ranking_base(tables, policy.min_rated_invoices, policy)
-    n = F.col("invoice_count")
-    score = payment_score(n, F.col("optimal_count"), F.col("acceptable_count"), F.col("critical_count"))
+    score = payment_score("invoice_count", "optimal_count", "acceptable_count", "critical_count")
     return base.select(
         "*",
         score.alias("score"),
-        risk_tier(score, n, policy).alias("tier"),
+        risk_tier(score, F.col("invoice_count"), policy).alias("tier"),
         F.col("optimal_count").alias("on_time"),
         (F.col("acceptable_count") + F.col("critical_count") + F.col("pending_count")).alias("late"),
         _avg_overdue().alias("avg_days_overdue"),
@@ -151,7 +150,7 @@ def global_stats(tables: BillingTables, policy: Policy = DEFAULT_POLICY) -> Data
         F.coalesce(F.sum("late"), F.lit(0)).alias("late_total"),
     )
     # mean of scores = cents / (100 * customers), rounded at 1 decimal
-    mean = ratio_half_even(F.col("_cents"), F.col("customers") * 100, 1, 0.0)
+    mean = ratio_half_even("_cents", "customers * 100", 1, 0.0)
     return agg.select(
         F.col("customers").cast("bigint"), F.col("low").cast("bigint"), F.col("medium").cast("bigint"),
         F.col("high").cast("bigint"), F.col("critical").cast("bigint"), mean.alias("mean_score"),

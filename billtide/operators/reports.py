@@ -83,7 +83,7 @@ def period_rows(profile: DataFrame, keys: list[str]) -> DataFrame:
 
 def mean_days(day_sum: Column, day_count: Column) -> Column:
     """Mean days to pay at 1 dp; NULL without days or when the mean is exactly 0."""
-    return F.when((day_count > 0) & (day_sum != 0), ratio_half_even(day_sum, day_count, 1, None))
+    return F.when((day_count > 0) & (day_sum != 0), ratio_half_even("day_sum", "day_count", 1, None))
 
 
 def behavior_columns(total_name: str) -> list[Column]:
@@ -91,7 +91,7 @@ def behavior_columns(total_name: str) -> list[Column]:
         F.col("period"),
         F.col("invoice_count"),
         F.col("amount_paid"),
-        pct_half_even(F.col("invoice_count"), F.col("group_total")).alias("share_pct"),
+        pct_half_even("invoice_count", "group_total").alias("share_pct"),
         mean_days(F.col("day_sum"), F.col("day_count")).alias("mean_days_to_pay"),
         F.col("weight"),
         F.col("group_total").alias(total_name),
@@ -149,7 +149,7 @@ def annual_months(tables: BillingTables, year: int, zone: int | None = None,
     rows = period_rows(period_profile(facts, ["month"]), ["month"])
     return rows.select(
         "month", "period", "invoice_count", F.col("group_total").alias("month_total"),
-        pct_half_even(F.col("invoice_count"), F.col("group_total")).alias("share_pct"),
+        pct_half_even("invoice_count", "group_total").alias("share_pct"),
         F.col("group_amount").alias("month_amount_paid"),
     )
 
@@ -162,7 +162,7 @@ def annual_summary(tables: BillingTables, year: int, zone: int | None = None,
     rows = period_rows(period_profile(facts, []), [])
     return rows.select(
         "period", "invoice_count", F.col("group_total").alias("year_total"),
-        pct_half_even(F.col("invoice_count"), F.col("group_total")).alias("share_pct"),
+        pct_half_even("invoice_count", "group_total").alias("share_pct"),
     )
 
 
@@ -178,7 +178,7 @@ def annual_summary_all_years(tables: BillingTables, policy: Policy = DEFAULT_POL
     return rows.select(
         F.col("year").cast("int").alias("year"), "period", "invoice_count",
         F.col("group_total").alias("year_total"),
-        pct_half_even(F.col("invoice_count"), F.col("group_total")).alias("share_pct"),
+        pct_half_even("invoice_count", "group_total").alias("share_pct"),
     )
 
 

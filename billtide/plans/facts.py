@@ -12,8 +12,6 @@ modification times); a changed load gets a new table instead of a stale one.
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -49,18 +47,6 @@ def _fs(spark: SparkSession, path: str):
     return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
-def source_signature(tables: BillingTables) -> str:
-    """Digest of the input files (name, size, modification time) of the four billing tables."""
-    spark = tables.spark
-    parts = []
-    for df in (tables.customers, tables.settings, tables.invoices, tables.payments):
-        for name in sorted(df.inputFiles()):
-            path, fs = _fs(spark, name)
-            status = fs.getFileStatus(path)
-            parts.append(f"{name}|{status.getLen()}|{status.getModificationTime()}")
-    return hashlib.sha1("\n".join(parts).encode("utf-8")).hexdigest()[:16]
-
-
 def write_classified_invoices(tables: BillingTables, out: str) -> None:
     """Store the classified invoices under ``out``, partitioned by issue month.
 
@@ -77,8 +63,11 @@ def write_classified_invoices(tables: BillingTables, out: str) -> None:
 
 def with_stored_facts(tables: BillingTables, root: str) -> BillingTables:
     """Attach the load's stored classified invoices, building them when missing."""
+    if tables.facts is not None:
+        return tables
     spark = tables.spark
-    out = f"{root}/classified_invoices/source={source_signature(tables)}"
+    signature = tables.signature or "unsigned"
+    out = f"{root}/classified_invoices/source={signature}"
     done, fs = _fs(spark, f"{out}/_SUCCESS")
     if not fs.exists(done):
         write_classified_invoices(tables, out)

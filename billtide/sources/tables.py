@@ -10,6 +10,7 @@ and, when a job stored it, the classified invoice table of the load.
 
 from __future__ import annotations
 
+import hashlib
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -94,6 +95,7 @@ class BillingTables:
     invoices: DataFrame
     payments: DataFrame
     facts: DataFrame | None = None  # stored classified invoices of this load, when available
+    signature: str | None = None    # digest of the load's input files, when read from a folder
     _cache: dict = field(default_factory=dict, repr=False)
 
     @property
@@ -107,11 +109,38 @@ class BillingTables:
         return self._cache[key]
 
 
+def source_signature(spark: SparkSession, path: str) -> str:
+    """Digest of the files (name, size, modification time) of the four billing tables under ``path``."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    parts = []
+    for name in BILLING_TABLES:
+        root = jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/{name}.parquet")
+        fs = root.getFileSystem(conf)
+        if not fs.exists(root):
+            parts.append(f"{name}|missing")
+            continue
+        files = fs.listFiles(root, True)
+        while files.hasNext():
+            st = files.next()
+            parts.append(f"{st.getPath().toString()}|{st.getLen()}|{st.getModificationTime()}")
+    return hashlib.sha1("\n".join(sorted(parts)).encode("utf-8")).hexdigest()[:16]
+
+
+# Bundles already opened in this application, by load folder and file signature:
+# jobs of one session share file listings and derived plans instead of redoing them.
+_OPENED: dict[tuple, BillingTables] = {}
+
+
 def load_billing(spark: SparkSession, path: str) -> BillingTables:
-    """Bundle the four raw billing tables stored under ``path``."""
-    return BillingTables(
-        customers=read_table(spark, path, "customers"),
-        settings=read_table(spark, path, "customer_settings"),
-        invoices=read_table(spark, path, "invoices"),
-        payments=read_table(spark, path, "payments"),
-    )
+    """Bundle the four raw billing tables stored under ``path`` (shared within a session)."""
+    key = (spark.sparkContext.applicationId, path.rstrip("/"), source_signature(spark, path))
+    if key not in _OPENED:
+        _OPENED[key] = BillingTables(
+            customers=read_table(spark, path, "customers"),
+            settings=read_table(spark, path, "customer_settings"),
+            invoices=read_table(spark, path, "invoices"),
+            payments=read_table(spark, path, "payments"),
+            signature=key[2],
+        )
+    return _OPENED[key]

@@ -134,7 +134,17 @@ def test_mean_days_of_exactly_zero_is_null(spark):
 ])
 def test_scores(spark, o, a, k, p, score, tier, punct):
     df = spark.createDataFrame([(o + a + k + p, o, a, k)], "n long, o long, a long, k long")
-    s = payment_score(F.col("n"), F.col("o"), F.col("a"), F.col("k"))
+    s = payment_score("n", "o", "a", "k")
     row = df.select(s.alias("score"), risk_tier(s, F.col("n")).alias("tier"),
-                    punctuality_pct(F.col("n"), F.col("o")).alias("punct")).first()
+                    punctuality_pct("n", "o").alias("punct")).first()
     assert (row["score"], row["tier"], row["punct"]) == (score, tier, punct)
+
+
+@pytest.mark.parametrize("num,den,digits,want", [
+    (28125, 1000, 2, 28.12), (28135, 1000, 2, 28.14), (-28125, 1000, 2, -28.12), (5, 2, 0, 2.0),
+    (7, 2, 0, 4.0), (107, 20, 1, 5.4), (1, 3, 2, 0.33), (2, 3, 2, 0.67), (0, 5, 1, 0.0), (3, 0, 1, None),
+])
+def test_half_even_rounding(spark, num, den, digits, want):
+    from billtide.functions.rounding import ratio_half_even
+    df = spark.createDataFrame([(num, den)], "num long, den long")
+    assert df.select(ratio_half_even("num", "den", digits, None).alias("r")).first()["r"] == want
