@@ -76,8 +76,14 @@ def _window_aggregates(tables: BillingTables, cohort: Cohort) -> DataFrame:
     start = F.add_months(T, -cohort.months)
     recent_from = F.add_months(T, -cohort.recent_months)
     prior_from = F.add_months(T, -2 * cohort.recent_months)
-    inv = tables.invoices.filter(F.col("issued_on") >= start) \
-        .select("customer_id", "issued_on", "paid_on", "total", "status")
+    # The load's stored classified invoices, when present, carry the same
+    # invoice columns partitioned by issue month, so the window reads only
+    # its own months.
+    source = tables.facts if tables.facts is not None else tables.invoices
+    inv = source.filter(F.col("issued_on") >= start)
+    if "issue_month" in source.columns:
+        inv = inv.filter(F.col("issue_month") >= F.date_format(start, "yyyy-MM"))
+    inv = inv.select("customer_id", "issued_on", "paid_on", "total", "status")
     status, issued, paid_on, total = F.col("status"), F.col("issued_on"), F.col("paid_on"), F.col("total")
     is_paid = status == F.lit("PAID")
     is_open = status.isNotNull() & (status != F.lit("PAID"))

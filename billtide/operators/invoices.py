@@ -61,7 +61,7 @@ def classify(facts: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
 
 FACT_COLUMNS = ("invoice_id", "customer_id", "issued_on", "status", "total", "customer_status",
                 "has_settings", "cutoff_days", "zone", "first_paid_at", "first_paid_on", "days_to_pay",
-                "cutoff_date", "amount_paid", "operator_id", "period")
+                "cutoff_date", "amount_paid", "operator_id", "period", "paid_on")
 
 
 def customer_attributes(tables: BillingTables) -> DataFrame:
@@ -79,13 +79,13 @@ def build_classified_invoices(tables: BillingTables, policy: Policy = DEFAULT_PO
     The join to customer attributes is skew-safe; the rollup joins on
     invoice_id.  Reports are filters and aggregates over this one table.
     """
-    inv = tables.invoices.select("invoice_id", "customer_id", "issued_on", "status", "total")
+    inv = tables.invoices.select("invoice_id", "customer_id", "issued_on", "status", "total", "paid_on")
     with_dim = join_on_key(inv, customer_attributes(tables), "customer_id", "left", hot_customers(tables))
     with_pay = with_dim.join(rollup_of(tables), "invoice_id", "left")
     return classify(with_pay, policy).select(
         *FACT_COLUMNS[:6], F.coalesce(F.col("has_settings"), F.lit(False)).alias("has_settings"),
         *FACT_COLUMNS[7:11], F.col("days_to_pay").cast("int").alias("days_to_pay"), "cutoff_date",
-        F.col("amount_paid").cast("decimal(22,2)").alias("amount_paid"), "operator_id", "period")
+        F.col("amount_paid").cast("decimal(22,2)").alias("amount_paid"), "operator_id", "period", "paid_on")
 
 
 def classified_invoices(tables: BillingTables, policy: Policy = DEFAULT_POLICY) -> DataFrame:

@@ -18,8 +18,11 @@ from pyspark.sql import types as T
 
 from billtide.config import dataset_dir
 from billtide.operators.invoices import build_classified_invoices
+from billtide.sources import lake
 from billtide.sources.tables import BillingTables, load_billing
 
+FACTS_LAYOUT = 2  # bumped whenever the stored columns change
+
 FACTS_SCHEMA = T.StructType([
     T.StructField("invoice_id", T.LongType()),
     T.StructField("customer_id", T.LongType()),
@@ -37,17 +40,12 @@ FACTS_SCHEMA = T.StructType([
     T.StructField("amount_paid", T.DecimalType(22, 2)),
     T.StructField("operator_id", T.LongType()),
     T.StructField("period", T.StringType()),
+    T.StructField("paid_on", T.DateType()),
     T.StructField("issue_month", T.StringType()),
 ])
 
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-
-
-def write_classified_invoices(tables: BillingTables, out: str) -> None:
+def write_classified_invoices(tables: BillingTables, out: str) -> str:
     """Store the classified invoices under ``out``, partitioned by issue month.
 
     Rows are range-partitioned on issue date first, so each task writes a few
@@ -56,9 +54,8 @@ def write_classified_invoices(tables: BillingTables, out: str) -> None:
     spark = tables.spark
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     facts = build_classified_invoices(tables).withColumn("issue_month", F.date_format("issued_on", "yyyy-MM"))
-    (facts.repartitionByRange(parts, "issued_on", "invoice_id")
-     .sortWithinPartitions("issued_on", "invoice_id")
-     .write.mode("overwrite").partitionBy("issue_month").parquet(out))
+    ordered = facts.repartitionByRange(parts, "issued_on", "invoice_id").sortWithinPartitions("issued_on", "invoice_id")
+    return lake.write_version(ordered, out, partition_by=["issue_month"])
 
 
 def with_stored_facts(tables: BillingTables, root: str) -> BillingTables:
@@ -67,11 +64,9 @@ def with_stored_facts(tables: BillingTables, root: str) -> BillingTables:
         return tables
     spark = tables.spark
     signature = tables.signature or "unsigned"
-    out = f"{root}/classified_invoices/source={signature}"
-    done, fs = _fs(spark, f"{out}/_SUCCESS")
-    if not fs.exists(done):
-        write_classified_invoices(tables, out)
-    tables.facts = spark.read.schema(FACTS_SCHEMA).parquet(out)
+    out = f"{root}/classified_invoices/layout={FACTS_LAYOUT}/source={signature}"
+    path = lake.latest_version(spark, out) or write_classified_invoices(tables, out)
+    tables.facts = spark.read.schema(FACTS_SCHEMA).parquet(path)
     return tables
 
 

@@ -33,6 +33,7 @@ from billtide.plans.registry import ModelRegistry
 from billtide.plans.registry import latest_model_info as _latest_model_info
 from billtide.plans.registry import model_runs as _model_runs
 from billtide.sources import conform as cf
+from billtide.sources import lake
 from billtide.sources.copy import copy_billing, extract_reader
 from billtide.sources.tables import load_billing
 
@@ -41,10 +42,9 @@ DEFAULT_END = dt.date(2024, 11, 1)
 DEFAULT_YEAR = 2024
 
 
-def _written(df: DataFrame, path: str) -> DataFrame:
-    """Write a result table and return it read back (the stored copy is what readers see)."""
-    df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.parquet(path)
+def _written(df: DataFrame, table: str) -> DataFrame:
+    """Write a result table as a new lake version and return it read back."""
+    return lake.written(df, table)
 
 
 # --- loading and conforming -------------------------------------------------
@@ -218,24 +218,24 @@ def _cohort(base: fe.Cohort, as_of=None, months=None, min_invoices=None, statuse
 
 def churn_cohort(spark: SparkSession, path: str, as_of=None, months=None, min_invoices=None,
                  statuses=None) -> DataFrame:
-    return fe.churn_cohort(load_billing(spark, path), _cohort(fe.TRAINING, as_of, months, min_invoices, statuses))
+    return fe.churn_cohort(load_with_facts(spark, path), _cohort(fe.TRAINING, as_of, months, min_invoices, statuses))
 
 
 def churn_base_features(spark: SparkSession, path: str, as_of=None, months=None, min_invoices=None,
                         statuses=None) -> DataFrame:
-    return fe.churn_base_features(load_billing(spark, path),
+    return fe.churn_base_features(load_with_facts(spark, path),
                                   _cohort(fe.TRAINING, as_of, months, min_invoices, statuses))
 
 
 def churn_derived_features(spark: SparkSession, path: str, as_of=None, months=None, min_invoices=None,
                            statuses=None) -> DataFrame:
-    return fe.churn_derived_features(load_billing(spark, path),
+    return fe.churn_derived_features(load_with_facts(spark, path),
                                      _cohort(fe.TRAINING, as_of, months, min_invoices, statuses))
 
 
 def churn_label_rules(spark: SparkSession, path: str, as_of=None, months=None, min_invoices=None,
                       statuses=None) -> DataFrame:
-    return fe.churn_label_rules(load_billing(spark, path),
+    return fe.churn_label_rules(load_with_facts(spark, path),
                                 _cohort(fe.TRAINING, as_of, months, min_invoices, statuses))
 
 
@@ -243,39 +243,39 @@ def churn_training_set(spark: SparkSession, path: str, as_of=None, months=None,
                        min_invoices=None) -> DataFrame:
     """Labelled training samples, written to the lake for training runs."""
     cohort = _cohort(fe.TRAINING, as_of, months, min_invoices)
-    samples = fe.churn_features(load_billing(spark, path), cohort)
+    samples = fe.churn_features(load_with_facts(spark, path), cohort)
     out = (f"{dataset_dir(spark, path)}/churn/training_set/as_of={cohort.as_of.isoformat()}"
            f"/months={cohort.months}/min_invoices={cohort.min_invoices}")
     return _written(samples, out).orderBy("status", "customer_id")
 
 
 def churn_scoring_set(spark: SparkSession, path: str, as_of=None) -> DataFrame:
-    return fe.churn_features(load_billing(spark, path), _cohort(fe.SCORING, as_of))
+    return fe.churn_features(load_with_facts(spark, path), _cohort(fe.SCORING, as_of))
 
 
 def churn_customer_features(spark: SparkSession, path: str, as_of=None, ids=None) -> DataFrame:
-    return fe.churn_features(load_billing(spark, path), _cohort(fe.ANY_CUSTOMER, as_of), ids)
+    return fe.churn_features(load_with_facts(spark, path), _cohort(fe.ANY_CUSTOMER, as_of), ids)
 
 
 def class_balance(spark: SparkSession, path: str, as_of=None, months=None, min_invoices=None) -> DataFrame:
-    t = load_billing(spark, path)
+    t = load_with_facts(spark, path)
     return fe.class_balance(fe.churn_features(t, _cohort(fe.TRAINING, as_of, months, min_invoices)))
 
 
 def feature_vectors(spark: SparkSession, path: str, as_of=None, months=None, min_invoices=None) -> DataFrame:
-    t = load_billing(spark, path)
+    t = load_with_facts(spark, path)
     return fe.feature_vectors(fe.churn_features(t, _cohort(fe.TRAINING, as_of, months, min_invoices)))
 
 
 def risk_factors(spark: SparkSession, path: str, as_of=None) -> DataFrame:
-    t = load_billing(spark, path)
+    t = load_with_facts(spark, path)
     return fe.risk_factors(fe.churn_features(t, _cohort(fe.ANY_CUSTOMER, as_of)))
 
 
 # --- splits and the model -------------------------------------------------------
 
 def _training_samples(spark: SparkSession, path: str) -> DataFrame:
-    return fe.churn_features(load_billing(spark, path), fe.TRAINING)
+    return fe.churn_features(load_with_facts(spark, path), fe.TRAINING)
 
 
 def stratified_split(spark: SparkSession, path: str, test_share: float = 0.2, seed: int = 42) -> DataFrame:
@@ -301,7 +301,7 @@ def train_churn(spark: SparkSession, path: str, as_of=None, months: int = 12, mi
                 trees: int = ml.BoostingParams.trees) -> DataFrame:
     """Train, evaluate and save the churn model; one result row."""
     params = ml.BoostingParams(trees=int(trees), seed=int(seed))
-    return ml.train_churn(load_billing(spark, path), registry_of(spark, path),
+    return ml.train_churn(load_with_facts(spark, path), registry_of(spark, path),
                           as_date(as_of, fe.TRAINING.as_of), int(months), int(min_invoices),
                           float(test_share), int(seed), model_name, params)
 
@@ -352,7 +352,7 @@ def latest_model_info(spark: SparkSession, path: str) -> DataFrame:
 
 def predict_churn(spark: SparkSession, path: str, model_name: str | None = None, as_of=None) -> DataFrame:
     registry = _trained_registry(spark, path)
-    return ml.predict_churn(load_billing(spark, path), registry, model_name, _cohort(fe.SCORING, as_of))
+    return ml.predict_churn(load_with_facts(spark, path), registry, model_name, _cohort(fe.SCORING, as_of))
 
 
 def feature_importance(spark: SparkSession, path: str, model_name: str | None = None) -> DataFrame:
@@ -362,7 +362,7 @@ def feature_importance(spark: SparkSession, path: str, model_name: str | None =
 def at_risk_customers(spark: SparkSession, path: str, min_pct: float = 50.0, limit: int | None = None,
                       model_name: str | None = None) -> DataFrame:
     """Active customers at or above the churn threshold; the list is written per run."""
-    t = load_billing(spark, path)
+    t = load_with_facts(spark, path)
     registry = _trained_registry(spark, path)
     name = model_name or registry.latest_name()
     scored = ml.predict_churn(t, registry, name, fe.SCORING)
@@ -372,7 +372,7 @@ def at_risk_customers(spark: SparkSession, path: str, min_pct: float = 50.0, lim
 
 
 def explain_churn(spark: SparkSession, path: str, ids=None, model_name: str | None = None) -> DataFrame:
-    t = load_billing(spark, path)
+    t = load_with_facts(spark, path)
     registry = _trained_registry(spark, path)
     scored = ml.predict_churn(t, registry, model_name, fe.ANY_CUSTOMER, ids)
     return ch.explain_churn(scored, fe.churn_features(t, fe.ANY_CUSTOMER, ids), t.customers)

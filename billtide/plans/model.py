@@ -36,6 +36,7 @@ from billtide.operators import features as fe
 from billtide.operators import metrics as mx
 from billtide.operators import sampling
 from billtide.plans.registry import ModelRegistry
+from billtide.sources import lake
 from billtide.sources.tables import BillingTables
 
 
@@ -169,10 +170,9 @@ TRAIN_RESULT_COLUMNS = (
 )
 
 
-def write_samples(samples: DataFrame, path: str) -> DataFrame:
-    """Write the labelled feature table and return it read back from the lake."""
-    samples.write.mode("overwrite").parquet(path)
-    return samples.sparkSession.read.parquet(path)
+def write_samples(samples: DataFrame, table: str) -> DataFrame:
+    """Write the labelled feature table as a new lake version and return it read back."""
+    return lake.written(samples, table)
 
 
 def train_churn(tables: BillingTables, registry: ModelRegistry, as_of: dt.date | None = None,

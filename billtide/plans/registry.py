@@ -1,10 +1,11 @@
 """Model registry: saved churn models and their run records.
 
-A registry is a folder in the lake.  Models are Spark ML pipeline models
-under ``models/<model_name>``; run records are a Parquet table under ``runs``
-partitioned by model_name, so saving a model under an existing name replaces
-exactly that name's record (dynamic partition overwrite) and leaves the
-others.  Scoring jobs load a model by name or take the latest saved one.
+A registry is a folder in the lake.  Every save writes the Spark ML pipeline
+model to a new folder under ``models/<model_name>/`` and appends its run
+record as a new version of ``runs``; the registry reads as the latest record
+per model_name, so saving under an existing name replaces that name's record
+and model while the other names stay as they were.  Nothing is overwritten or
+deleted.  Scoring jobs load a model by name or take the latest saved one.
 """
 
 from __future__ import annotations
@@ -13,10 +14,12 @@ import datetime as dt
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from billtide.sources import lake
+
 RUN_SCHEMA = T.StructType([
     T.StructField("model_name", T.StringType(), False),
     T.StructField("model_path", T.StringType(), False),
@@ -44,23 +47,20 @@ class ModelRegistry:
     def model_path(self, name: str) -> str:
         return f"{self.root}/models/{name}"
 
-    def _has_runs(self) -> bool:
-        jvm = self.spark.sparkContext._jvm
-        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
-        path = jvm.org.apache.hadoop.fs.Path(self.runs_path)
-        return path.getFileSystem(conf).exists(path)
-
     def runs(self) -> DataFrame:
-        """All run records (one per model name); empty before any save."""
-        if not self._has_runs():
+        """The current run record of each model name; empty before any save."""
+        versions = lake.complete_versions(self.spark, self.runs_path)
+        if not versions:
             return self.spark.createDataFrame([], RUN_SCHEMA)
-        return self.spark.read.schema(RUN_SCHEMA).parquet(self.runs_path).select(*RUN_COLUMNS)
+        records = self.spark.read.schema(RUN_SCHEMA).parquet(*versions)
+        newest = Window.partitionBy("model_name").orderBy(F.col("saved_at").desc(), F.col("model_path").desc())
+        return records.withColumn("_r", F.row_number().over(newest)).filter("_r = 1").select(*RUN_COLUMNS)
 
     def save(self, model: PipelineModel, name: str, feature_names: list[str], metrics: dict[str, float],
              confusion: list[list[int]], lookback_months: int, trained_at: dt.datetime) -> DataFrame:
-        """Write the model (replacing a same-named one) and upsert its run record."""
-        path = self.model_path(name)
-        model.write().overwrite().save(path)
+        """Write the model and upsert its run record (the new record replaces a same-named one)."""
+        path = f"{self.model_path(name)}/{lake.VERSION_PREFIX}{lake.run_id()}"
+        model.write().save(path)
         saved_at = dt.datetime.now(dt.timezone.utc)
         if trained_at.tzinfo is None:
             trained_at = trained_at.replace(tzinfo=dt.timezone.utc)
@@ -68,8 +68,7 @@ class ModelRegistry:
         row = (name, path, list(feature_names), {k: float(v) for k, v in metrics.items() if v is not None},
                [[int(x) for x in r] for r in confusion], int(lookback_months), trained_at, saved_at)
         record = self.spark.createDataFrame([row], RUN_SCHEMA)
-        (record.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("model_name").parquet(self.runs_path))
+        lake.write_version(record, self.runs_path)
         return self.runs().filter(F.col("model_name") == F.lit(name))
 
     def latest_name(self) -> str | None:
@@ -82,7 +81,10 @@ class ModelRegistry:
         name = name or self.latest_name()
         if name is None:
             raise LookupError(f"no churn model saved under {self.root}")
-        return name, PipelineModel.load(self.model_path(name))
+        rows = self.runs().filter(F.col("model_name") == F.lit(name)).select("model_path").collect()
+        if not rows:
+            raise LookupError(f"no churn model named {name!r} under {self.root}")
+        return name, PipelineModel.load(rows[0][0])
 
 
 def model_runs(registry: ModelRegistry) -> DataFrame:

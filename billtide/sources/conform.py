@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from billtide.sources import lake
 from billtide.sources.tables import BillingTables
 
 _STAMP_RE = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
@@ -74,11 +75,9 @@ def current_settings(tables: BillingTables) -> DataFrame:
 
 
 def conform_settings_job(raw: DataFrame, out_dir: str) -> DataFrame:
-    """Write the typed settings table and the superseded rows; return the typed table."""
-    spark = raw.sparkSession
-    superseded_settings(raw).write.mode("overwrite").parquet(f"{out_dir}/customer_settings_superseded")
-    conform_settings(raw).write.mode("overwrite").parquet(f"{out_dir}/customer_settings_typed")
-    return spark.read.parquet(f"{out_dir}/customer_settings_typed")
+    """Write the typed settings table and the superseded rows (new versions); return the typed table."""
+    lake.write_version(superseded_settings(raw), f"{out_dir}/customer_settings_superseded")
+    return lake.written(conform_settings(raw), f"{out_dir}/customer_settings_typed")
 
 
 def unique_payments(payments: DataFrame) -> DataFrame:
@@ -98,14 +97,9 @@ def conform_payments_job(payments: DataFrame, invoices: DataFrame, out_dir: str)
     Quarantined rows stay in the main table too: a late invoice extract can
     still claim them.
     """
-    spark = payments.sparkSession
     cols = payments.columns
-    unique = unique_payments(payments)
-    unique.write.mode("overwrite").parquet(f"{out_dir}/payments_unique")
-    written = spark.read.parquet(f"{out_dir}/payments_unique")
-    orphan_payments(written, invoices).select(*cols).write.mode("overwrite").parquet(
-        f"{out_dir}/payments_quarantine"
-    )
+    written = lake.written(unique_payments(payments), f"{out_dir}/payments_unique")
+    lake.write_version(orphan_payments(written, invoices).select(*cols), f"{out_dir}/payments_quarantine")
     return written.select(*cols)
 
 
@@ -181,12 +175,10 @@ def billing_quality_checks(tables: BillingTables) -> DataFrame:
 
 
 def billing_quality_job(tables: BillingTables, out_dir: str, load_id: str) -> DataFrame:
-    """Append this load's check results to the checks table and return them."""
+    """Write this load's check results as a new version of its checks and return them."""
     checks = billing_quality_checks(tables)
-    checks.withColumn("load_id", F.lit(load_id)).write.mode("overwrite") \
-        .partitionBy("load_id").option("partitionOverwriteMode", "dynamic") \
-        .parquet(f"{out_dir}/billing_quality_checks")
-    return checks
+    return lake.written(checks.withColumn("load_id", F.lit(load_id)),
+                        f"{out_dir}/billing_quality_checks/load_id={load_id}").drop("load_id")
 
 
 # Reference SQL: the current (highest setting_id) settings row per customer, typed.

@@ -15,6 +15,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from billtide.sources import lake as versions
 from billtide.sources.tables import BILLING_TABLES, read_table
 
 TABLE_KEYS = {
@@ -50,15 +51,15 @@ def extract_reader(spark: SparkSession, folder: str) -> Callable[[str], DataFram
 
 def copy_billing(spark: SparkSession, read: Callable[[str], DataFrame], lake: str,
                  tables: tuple[str, ...] = BILLING_TABLES) -> DataFrame:
-    """Copy each table in full to ``<lake>/<table>``; one row per table with its row count.
+    """Copy each table in full as a new version of ``<lake>/<table>``; one row per table with its count.
 
-    The count is taken from the written copy, so it is the number of rows
-    that landed.
+    Readers take each table's newest complete version, so a rerun replaces
+    the previous copy rather than adding to it.  The count is taken from the
+    written copy, so it is the number of rows that landed.
     """
     counts = []
     for table in tables:
-        read(table).write.mode("overwrite").parquet(f"{lake}/{table}")
-        written = spark.read.parquet(f"{lake}/{table}")
+        written = versions.written(read(table), f"{lake}/{table}")
         counts.append(written.agg(F.count(F.lit(1)).alias("row_count"))
                       .select(F.lit(table).alias("table_name"), F.col("row_count").cast("bigint")))
     out = counts[0]

@@ -12,9 +12,9 @@ Extracts must land in extraction order: a row that falls behind the
 watermark would be skipped, so a run that sees one fails instead.
 
 The sink is an upsert table written as a change log: every micro-batch writes
-the changed keys into its own ``batch_id`` partition (overwritten if the
-batch is replayed after a failure, so replays are idempotent), and the table
-reads as the latest row per key.  `compact_upserts` folds the log into a
+the changed keys as a new version of its own ``batch=<id>`` folder (a batch
+replayed after a failure writes again and its newest complete write counts,
+so replays are idempotent), and the table reads as the latest row per key.  `compact_upserts` folds the log into a
 snapshot so readers do not scan every batch forever.  Checkpoints make stops
 and restarts resume exactly where they left off.
 """
@@ -26,18 +26,13 @@ from pyspark.sql import functions as F
 
 from billtide.config import DEFAULT_POLICY, Policy
 from billtide.operators.invoices import INVOICE_PERIODS_SQL, classify
+from billtide.sources import lake
 from billtide.sources.conform import conform_settings
 from billtide.sources.tables import PAYMENTS_SCHEMA
 
 DEDUP_HORIZON = "1 day"  # how long after its extraction a payment's copies can still arrive
 
 
-def _path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
 def payment_stream(spark: SparkSession, landing: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Raw payment extracts arriving as Parquet files under ``landing``."""
     reader = spark.readStream.schema(PAYMENTS_SCHEMA)
@@ -59,9 +54,30 @@ def streaming_rollup(payments: DataFrame) -> DataFrame:
 
 
 def _write_batch(changes: DataFrame, table: str, batch_id: int) -> None:
-    (changes.withColumn("batch_id", F.lit(int(batch_id)).cast("bigint"))
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("batch_id").parquet(f"{table}/log"))
+    lake.write_version(changes.withColumn("batch_id", F.lit(int(batch_id)).cast("bigint")),
+                       f"{table}/log/batch={int(batch_id)}")
+
+
+def _numbered_dirs(spark: SparkSession, folder: str, prefix: str) -> list[int]:
+    if not lake.exists(spark, folder):
+        return []
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(folder)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return sorted(int(st.getPath().getName()[len(prefix):]) for st in fs.listStatus(root)
+                  if st.isDirectory() and st.getPath().getName().startswith(prefix))
+
+
+def _batch_versions(spark: SparkSession, table: str, after: int | None) -> list[str]:
+    """The newest complete write of each logged batch (a replayed batch was written again)."""
+    paths = []
+    for b in _numbered_dirs(spark, f"{table}/log", "batch="):
+        if after is not None and b <= after:
+            continue
+        latest = lake.latest_version(spark, f"{table}/log/batch={b}")
+        if latest is not None:
+            paths.append(latest)
+    return paths
 
 
 def _latest(rows: DataFrame, key: str) -> DataFrame:
@@ -71,26 +87,19 @@ def _latest(rows: DataFrame, key: str) -> DataFrame:
     return rows.withColumn("_v", F.row_number().over(w)).filter(F.col("_v") == 1).drop("_v")
 
 
-def _snapshot_version(spark: SparkSession, table: str) -> int | None:
-    if not _path_exists(spark, f"{table}/snapshots"):
-        return None
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    root = jvm.org.apache.hadoop.fs.Path(f"{table}/snapshots")
-    versions = []
-    for status in root.getFileSystem(conf).listStatus(root):
-        name = status.getPath().getName()
-        if name.startswith("upto=") and _path_exists(spark, f"{table}/snapshots/{name}/_SUCCESS"):
-            versions.append(int(name[len("upto="):]))
-    return max(versions) if versions else None
+def _snapshot(spark: SparkSession, table: str) -> tuple[int | None, str | None]:
+    for upto in reversed(_numbered_dirs(spark, f"{table}/snapshots", "upto=")):
+        latest = lake.latest_version(spark, f"{table}/snapshots/upto={upto}")
+        if latest is not None:
+            return upto, latest
+    return None, None
 
 
 def _current_rows(spark: SparkSession, table: str) -> DataFrame | None:
-    version = _snapshot_version(spark, table)
-    snap = spark.read.parquet(f"{table}/snapshots/upto={version}") if version is not None else None
-    log = spark.read.parquet(f"{table}/log") if _path_exists(spark, f"{table}/log") else None
-    if log is not None and version is not None:
-        log = log.filter(F.col("batch_id") > F.lit(version))
+    upto, snap_path = _snapshot(spark, table)
+    snap = spark.read.parquet(snap_path) if snap_path is not None else None
+    logged = _batch_versions(spark, table, upto)
+    log = spark.read.parquet(*logged) if logged else None
     if snap is None:
         return log
     if log is None:
@@ -109,14 +118,14 @@ def read_upserts(spark: SparkSession, table: str, key: str) -> DataFrame:
 def compact_upserts(spark: SparkSession, table: str, key: str) -> None:
     """Write a new snapshot of the latest row per key, covering every logged batch.
 
-    Snapshots are versioned by the last batch they cover and never rewritten;
-    readers take the newest complete one and the log batches after it.
+    Snapshots are named by the last batch they cover and never rewritten;
+    readers take the newest complete one and the logged batches after it.
     """
     rows = _current_rows(spark, table)
     if rows is None:
         return
     upto = rows.agg(F.max("batch_id")).first()[0]
-    _latest(rows, key).write.mode("errorifexists").parquet(f"{table}/snapshots/upto={upto}")
+    lake.write_version(_latest(rows, key), f"{table}/snapshots/upto={upto}")
 
 
 def _check_no_rows_dropped(query) -> None:
@@ -176,7 +185,7 @@ def run_period_upsert(spark: SparkSession, invoices: DataFrame, raw_settings: Da
     rewrites the invoices whose rollup changed.
     """
     settings = conform_settings(raw_settings).select("customer_id", "cutoff_days")
-    seeded = _path_exists(spark, f"{table}/log/batch_id=-1")
+    seeded = lake.latest_version(spark, f"{table}/log/batch=-1") is not None
 
     def upsert(changes: DataFrame, batch_id: int) -> None:
         nonlocal seeded
