@@ -52,6 +52,8 @@ def hot_customers(tables: BillingTables) -> list:
         key = (spark.sparkContext.applicationId, tuple(sorted(tables.invoices.inputFiles())), share)
         if key not in _HOT_KEYS:
             _HOT_KEYS[key] = find_hot_keys(tables.invoices.select("customer_id"), "customer_id", share)
+            while len(_HOT_KEYS) > 64:
+                _HOT_KEYS.pop(next(iter(_HOT_KEYS)))
         return _HOT_KEYS[key]
 
     return tables.memo(("hot_customers", share), build)

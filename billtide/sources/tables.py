@@ -11,6 +11,7 @@ and, when a job stored it, the classified invoice table of the load.
 from __future__ import annotations
 
 import hashlib
+from collections import OrderedDict
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -129,7 +130,9 @@ def source_signature(spark: SparkSession, path: str) -> str:
 
 # Bundles already opened in this application, by load folder and file signature:
 # jobs of one session share file listings and derived plans instead of redoing them.
-_OPENED: dict[tuple, BillingTables] = {}
+# Only the most recently opened loads are kept.
+_OPENED: OrderedDict[tuple, BillingTables] = OrderedDict()
+_OPENED_MAX = 8
 
 
 def load_billing(spark: SparkSession, path: str) -> BillingTables:
@@ -143,4 +146,7 @@ def load_billing(spark: SparkSession, path: str) -> BillingTables:
             payments=read_table(spark, path, "payments"),
             signature=key[2],
         )
+        while len(_OPENED) > _OPENED_MAX:
+            _OPENED.popitem(last=False)
+    _OPENED.move_to_end(key)
     return _OPENED[key]
