@@ -35,7 +35,7 @@ from billtide.plans.registry import model_runs as _model_runs
 from billtide.sources import conform as cf
 from billtide.sources import lake
 from billtide.sources.copy import copy_billing, extract_reader
-from billtide.sources.tables import load_billing
+from billtide.sources.tables import BillingTables, load_billing
 
 DEFAULT_START = dt.date(2024, 10, 1)
 DEFAULT_END = dt.date(2024, 11, 1)
@@ -239,14 +239,30 @@ def churn_label_rules(spark: SparkSession, path: str, as_of=None, months=None, m
                                 _cohort(fe.TRAINING, as_of, months, min_invoices, statuses))
 
 
+def _training_table(spark: SparkSession, path: str, cohort: fe.Cohort) -> tuple[str, BillingTables]:
+    t = load_with_facts(spark, path)
+    table = (f"{dataset_dir(spark, path)}/churn/training_set/as_of={cohort.as_of.isoformat()}"
+             f"/months={cohort.months}/min_invoices={cohort.min_invoices}/source={t.signature}")
+    return table, t
+
+
 def churn_training_set(spark: SparkSession, path: str, as_of=None, months=None,
                        min_invoices=None) -> DataFrame:
-    """Labelled training samples, written to the lake for training runs."""
+    """Labelled training samples, written to the lake (a new version) for training runs."""
     cohort = _cohort(fe.TRAINING, as_of, months, min_invoices)
-    samples = fe.churn_features(load_with_facts(spark, path), cohort)
-    out = (f"{dataset_dir(spark, path)}/churn/training_set/as_of={cohort.as_of.isoformat()}"
-           f"/months={cohort.months}/min_invoices={cohort.min_invoices}")
-    return _written(samples, out).orderBy("status", "customer_id")
+    table, t = _training_table(spark, path, cohort)
+    return _written(fe.churn_features(t, cohort), table).orderBy("status", "customer_id")
+
+
+def stored_training_set(spark: SparkSession, path: str, cohort: fe.Cohort = fe.TRAINING) -> DataFrame:
+    """The newest stored training samples of this load and cohort, written first when missing.
+
+    Splits, folds and fits read this stored table, so the features are
+    computed once per load rather than once per use.
+    """
+    table, t = _training_table(spark, path, cohort)
+    stored = lake.read_latest(spark, table)
+    return stored if stored is not None else _written(fe.churn_features(t, cohort), table)
 
 
 def churn_scoring_set(spark: SparkSession, path: str, as_of=None) -> DataFrame:
@@ -275,7 +291,7 @@ def risk_factors(spark: SparkSession, path: str, as_of=None) -> DataFrame:
 # --- splits and the model -------------------------------------------------------
 
 def _training_samples(spark: SparkSession, path: str) -> DataFrame:
-    return fe.churn_features(load_with_facts(spark, path), fe.TRAINING)
+    return stored_training_set(spark, path, fe.TRAINING)
 
 
 def stratified_split(spark: SparkSession, path: str, test_share: float = 0.2, seed: int = 42) -> DataFrame:
@@ -316,9 +332,7 @@ def _trained_registry(spark: SparkSession, path: str) -> ModelRegistry:
 
 def fit_churn_model(spark: SparkSession, path: str, test_share: float = 0.2, seed: int = 42) -> DataFrame:
     """Fit the churn classifier on the weighted training split; a summary of the fitted model."""
-    samples = ml.write_samples(_training_samples(spark, path),
-                               f"{dataset_dir(spark, path)}/churn/fit_samples")
-    prepared = ml.prepare_samples(samples, test_share, seed)
+    prepared = ml.prepare_samples(_training_samples(spark, path), test_share, seed)
     train = prepared.samples.filter("split = 'train'")
     model = ml.fit(train, ml.BoostingParams(seed=int(seed)))
     return ml.fit_summary(model, prepared)
@@ -326,9 +340,7 @@ def fit_churn_model(spark: SparkSession, path: str, test_share: float = 0.2, see
 
 def cross_validate(spark: SparkSession, path: str, folds: int = 5, seed: int = 42) -> DataFrame:
     """ROC area of each of five stratified cross-validation folds."""
-    samples = ml.write_samples(_training_samples(spark, path),
-                               f"{dataset_dir(spark, path)}/churn/cv_samples")
-    prepared = ml.prepare_samples(samples, 0.2, seed, folds)
+    prepared = ml.prepare_samples(_training_samples(spark, path), 0.2, seed, folds)
     rows, _ = ml.cross_validate(prepared, ml.BoostingParams(seed=int(seed)), folds)
     return spark.createDataFrame(rows, "fold int, fold_rows bigint, fold_auc double")
 
