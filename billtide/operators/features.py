@@ -181,48 +181,40 @@ def churn_cohort(tables: BillingTables, cohort: Cohort = TRAINING) -> DataFrame:
         "customer_id", "status", F.col("invoice_count").cast("bigint").alias("invoice_count"))
 
 
-def _clean(c: Column) -> Column:
-    """NULL, NaN and infinite values become 0."""
-    bad = c.isNull() | F.isnan(c) | (F.abs(c) == F.lit(float("inf")))
-    return F.when(bad, F.lit(0.0)).otherwise(c)
-
-
-def _div(a: Column, b: Column) -> Column:
-    """Float division that yields NULL (later 0) instead of failing on a zero divisor."""
-    return F.try_divide(a, b)
+def _clean_sql(e: str) -> str:
+    """SQL text: NULL, NaN and infinite values become 0."""
+    return (f"(CASE WHEN ({e}) IS NULL OR isnan({e}) OR abs({e}) = CAST('Infinity' AS DOUBLE) "
+            f"THEN 0.0D ELSE ({e}) END)")
+
+
+_N = "(CASE WHEN invoice_count = 0 THEN 1.0D ELSE invoice_count END)"
+_A = "(CASE WHEN avg_amount = 0 THEN 1.0D ELSE avg_amount END)"
+
+# The 15 derived features as SQL over the base feature columns (before cleaning).
+DERIVED_SQL = {
+    "lag_trend": "recent_lag - prior_lag",
+    "on_time_pct": f"100.0D * on_time_count / {_N}",
+    "debt_ratio": f"debt / {_A}",
+    "amount_cv": f"std_amount / {_A}",
+    "oldest_invoice_months": "oldest_invoice_days / 30.0D",
+    "open_ratio": f"open_count / {_N}",
+    "arrears_severity": "avg_lag * open_count",
+    "economic_risk": f"(debt / {_A}) * (open_count / {_N})",
+    "very_late_pct": f"100.0D * very_late_count / {_N}",
+    "recent_ratio": f"recent_count / {_N}",
+    "recent_paid_rate": "recent_paid_count / greatest(recent_count, 1.0D)",
+    "days_past_cutoff": "CASE WHEN cutoff_days IS NULL THEN 0.0D ELSE greatest(avg_lag - cutoff_days, 0.0D) END",
+    "past_cutoff_ratio": ("CASE WHEN cutoff_days IS NULL THEN 0.0D "
+                          "WHEN cutoff_days = 0 THEN CASE WHEN avg_lag > 0 THEN 10.0D ELSE 0.0D END "
+                          "ELSE least(greatest((avg_lag - cutoff_days) / cutoff_days, 0.0D), 10.0D) END"),
+    "lag_volatility": "try_divide(std_lag, avg_lag + 1)",
+    "lag_acceleration": "try_divide(recent_lag - prior_lag, prior_lag + 1)",
+}
 
 
 def derived_columns() -> list[Column]:
-    """The 15 derived features from base feature columns, cleaned."""
-    col = F.col
-    n = F.when(col("invoice_count") == 0, F.lit(1.0)).otherwise(col("invoice_count"))
-    a = F.when(col("avg_amount") == 0, F.lit(1.0)).otherwise(col("avg_amount"))
-    c = col("cutoff_days")
-    lag_trend = col("recent_lag") - col("prior_lag")
-    debt_ratio = col("debt") / a
-    open_ratio = col("open_count") / n
-    over = col("avg_lag") - c
-    ratio = F.when(c.isNull(), F.lit(0.0)) \
-        .when(c == 0, F.when(over > 0, F.lit(10.0)).otherwise(F.lit(0.0))) \
-        .otherwise(F.least(F.greatest(over / c, F.lit(0.0)), F.lit(10.0)))
-    exprs = {
-        "lag_trend": lag_trend,
-        "on_time_pct": F.lit(100.0) * col("on_time_count") / n,
-        "debt_ratio": debt_ratio,
-        "amount_cv": col("std_amount") / a,
-        "oldest_invoice_months": col("oldest_invoice_days") / F.lit(30.0),
-        "open_ratio": open_ratio,
-        "arrears_severity": col("avg_lag") * col("open_count"),
-        "economic_risk": debt_ratio * open_ratio,
-        "very_late_pct": F.lit(100.0) * col("very_late_count") / n,
-        "recent_ratio": col("recent_count") / n,
-        "recent_paid_rate": col("recent_paid_count") / F.greatest(col("recent_count"), F.lit(1.0)),
-        "days_past_cutoff": F.when(c.isNull(), F.lit(0.0)).otherwise(F.greatest(over, F.lit(0.0))),
-        "past_cutoff_ratio": ratio,
-        "lag_volatility": _div(col("std_lag"), col("avg_lag") + 1),
-        "lag_acceleration": _div(lag_trend, col("prior_lag") + 1),
-    }
-    return [_clean(exprs[name].cast("double")).alias(name) for name in DERIVED_FEATURES]
+    """The 15 derived features from base feature columns, cleaned (one SQL expression each)."""
+    return [F.expr(f"CAST({_clean_sql(DERIVED_SQL[name])} AS DOUBLE) AS {name}") for name in DERIVED_FEATURES]
 
 
 def churn_base_features(tables: BillingTables, cohort: Cohort = TRAINING) -> DataFrame:
@@ -254,7 +246,7 @@ def churn_features(tables: BillingTables, cohort: Cohort = TRAINING, ids=None) -
     if ids is not None:
         base = base.filter(F.col("customer_id").isin(list(ids))) if not isinstance(ids, DataFrame) \
             else base.join(ids.select("customer_id").distinct(), "customer_id", "left_semi")
-    cleaned_base = [_clean(F.col(n)).alias(n) for n in BASE_FEATURES]
+    cleaned_base = [F.expr(f"{_clean_sql(n)} AS {n}") for n in BASE_FEATURES]
     with_derived = base.select("customer_id", "status", *BASE_FEATURES, *derived_columns(),
                                label_columns()[1])
     return with_derived.select("customer_id", "status", *cleaned_base, *DERIVED_FEATURES, "label")
