@@ -155,24 +155,49 @@ def run_payment_rollup(spark: SparkSession, landing: str, table: str, checkpoint
     return read_upserts(spark, table, "invoice_id")
 
 
-def _period_changes(rollup_changes: DataFrame, invoices: DataFrame, settings: DataFrame,
-                    policy: Policy) -> DataFrame:
-    inv = invoices.select("invoice_id", "customer_id", "issued_on", "status")
-    rows = inv.join(rollup_changes, "invoice_id", "inner").join(settings, "customer_id", "left")
+INVOICE_BLOCK = 1_000_000  # invoice ids per folder of the stored invoice attributes
+
+_ATTRIBUTE_COLUMNS = ("invoice_id", "customer_id", "issued_on", "status", "cutoff_days")
+
+
+def _block(c):
+    return F.floor(c / F.lit(INVOICE_BLOCK)).cast("bigint")
+
+
+def invoice_attributes(spark: SparkSession, invoices: DataFrame, settings: DataFrame, table: str) -> DataFrame:
+    """Each invoice's customer, issue date, status and cutoff, stored once per upsert table.
+
+    The table is partitioned by blocks of invoice ids, so a micro-batch that
+    touches a few invoices reads only their blocks: the batch's changed
+    invoices are broadcast and Spark prunes the other block folders at run
+    time (dynamic partition pruning).
+    """
+    folder = f"{table}/invoice_attributes"
+    stored = lake.latest_version(spark, folder)
+    if stored is None:
+        attrs = invoices.select("invoice_id", "customer_id", "issued_on", "status") \
+            .join(settings, "customer_id", "left").withColumn("invoice_block", _block(F.col("invoice_id")))
+        stored = lake.write_version(attrs.repartition("invoice_block"), folder, partition_by=["invoice_block"])
+    return spark.read.parquet(stored)
+
+
+def _classified(rows: DataFrame, policy: Policy) -> DataFrame:
     return classify(rows, policy).select(
         "invoice_id", "customer_id", "first_paid_on", F.col("days_to_pay").cast("int"),
         F.col("amount_paid").cast("decimal(22,2)"), "period")
 
 
-def initial_periods(invoices: DataFrame, settings: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+def _period_changes(rollup_changes: DataFrame, attributes: DataFrame, policy: Policy) -> DataFrame:
+    changed = F.broadcast(rollup_changes.withColumn("invoice_block", _block(F.col("invoice_id"))))
+    rows = attributes.join(changed, ["invoice_block", "invoice_id"], "inner")
+    return _classified(rows, policy)
+
+
+def initial_periods(attributes: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Periods of all invoices before any payment (PENDING or NO_PAYMENT)."""
-    rows = invoices.select("invoice_id", "customer_id", "issued_on", "status") \
-        .withColumn("first_paid_at", F.lit(None).cast("timestamp_ntz")) \
-        .withColumn("amount_paid", F.lit(None).cast("decimal(22,2)")) \
-        .join(settings, "customer_id", "left")
-    return classify(rows, policy).select(
-        "invoice_id", "customer_id", "first_paid_on", F.col("days_to_pay").cast("int"),
-        F.col("amount_paid").cast("decimal(22,2)"), "period")
+    rows = attributes.withColumn("first_paid_at", F.lit(None).cast("timestamp_ntz")) \
+        .withColumn("amount_paid", F.lit(None).cast("decimal(22,2)"))
+    return _classified(rows, policy)
 
 
 def run_period_upsert(spark: SparkSession, invoices: DataFrame, raw_settings: DataFrame, landing: str,
@@ -185,14 +210,15 @@ def run_period_upsert(spark: SparkSession, invoices: DataFrame, raw_settings: Da
     rewrites the invoices whose rollup changed.
     """
     settings = conform_settings(raw_settings).select("customer_id", "cutoff_days")
+    attributes = invoice_attributes(spark, invoices, settings, table)
     seeded = lake.latest_version(spark, f"{table}/log/batch=-1") is not None
 
     def upsert(changes: DataFrame, batch_id: int) -> None:
         nonlocal seeded
         if not seeded:
-            _write_batch(initial_periods(invoices, settings, policy), table, -1)
+            _write_batch(initial_periods(attributes, policy), table, -1)
             seeded = True
-        _write_batch(_period_changes(changes, invoices, settings, policy), table, batch_id)
+        _write_batch(_period_changes(changes, attributes, policy), table, batch_id)
 
     rollup = streaming_rollup(payment_stream(spark, landing, max_files_per_trigger))
     query = (rollup.writeStream.outputMode("update")
@@ -203,7 +229,7 @@ def run_period_upsert(spark: SparkSession, invoices: DataFrame, raw_settings: Da
     query.awaitTermination()
     _check_no_rows_dropped(query)
     if not seeded:
-        _write_batch(initial_periods(invoices, settings, policy), table, -1)
+        _write_batch(initial_periods(attributes, policy), table, -1)
     return read_upserts(spark, table, "invoice_id")
 
 
