@@ -1,6 +1,6 @@
 """Conforming raw extracts: typed settings, deduplicated payments, data checks.
 
-Raw settings carry on/off flags as text and MySQL zero dates ('0000-00-00')
+Raw settings carry on/off flags as text and the source database's zero dates ('0000-00-00')
 that no date type can hold; payments arrive from overlapping extracts, so some
 rows come twice.  These functions turn them into clean, keyed tables.  Every
 step is a DataFrame transformation; the ``*_job`` variants also write their
