@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from billtide.config import DEFAULT_POLICY, Policy
-from billtide.functions.periods import CRITICAL, PENDING, days_to_pay, payment_period
+from billtide.functions.periods import CRITICAL, PENDING, days_to_pay, payment_period, period_catalog
 from billtide.operators.joins import hot_customers, join_on_key
 from billtide.operators.payments import ROLLUP_CTE, rollup_of
 from billtide.sources.conform import CURRENT_SETTINGS_CTE, current_settings
@@ -152,6 +152,18 @@ def invoice_flags(tables: BillingTables, policy: Policy = DEFAULT_POLICY) -> Dat
     )
 
 
+def assigned_period_catalog(tables: BillingTables, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """The period catalog checked against a load: every period its invoices were given.
+
+    The catalog's five rows are joined (full outer) with the distinct periods
+    the load's invoices were assigned, so a period outside the catalog would
+    surface as an extra row without position or weight.
+    """
+    assigned = invoice_facts(tables, policy=policy).select("period").distinct()
+    return period_catalog(tables.spark).join(assigned, "period", "full_outer") \
+        .select("position", "period", "weight", "description")
+
+
 def invoice_analysis(tables: BillingTables, start: dt.date, end: dt.date, zone: int | None = None,
                      policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Classified invoices of active customers with settings, issued in [start, end)."""

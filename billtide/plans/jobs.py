@@ -17,7 +17,6 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 
 from billtide.config import DEFAULT_POLICY, as_date, dataset_dir
-from billtide.functions.periods import period_catalog as _period_catalog
 from billtide.operators import churn as ch
 from billtide.operators import customers as cu
 from billtide.operators import features as fe
@@ -88,8 +87,8 @@ def invoice_flags(spark: SparkSession, path: str) -> DataFrame:
 
 
 def period_catalog(spark: SparkSession, path: str) -> DataFrame:
-    """The five payment periods (the same for every load)."""
-    return _period_catalog(spark)
+    """The five payment periods, checked against the periods the load's invoices were given."""
+    return inv.assigned_period_catalog(load_with_facts(spark, path)).orderBy("position")
 
 
 def invoice_analysis(spark: SparkSession, path: str, start=DEFAULT_START, end=DEFAULT_END,
