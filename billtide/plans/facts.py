@@ -51,10 +51,9 @@ def write_classified_invoices(tables: BillingTables, out: str) -> str:
     Rows are range-partitioned on issue date first, so each task writes a few
     contiguous months and files come out evenly sized and date-sorted.
     """
-    spark = tables.spark
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     facts = build_classified_invoices(tables).withColumn("issue_month", F.date_format("issued_on", "yyyy-MM"))
-    ordered = facts.repartitionByRange(parts, "issued_on", "invoice_id").sortWithinPartitions("issued_on", "invoice_id")
+    # No fixed partition count: adaptive execution sizes the ranges, and so the files.
+    ordered = facts.repartitionByRange("issued_on", "invoice_id").sortWithinPartitions("issued_on", "invoice_id")
     return lake.write_version(ordered, out, partition_by=["issue_month"])
 
 
