@@ -39,6 +39,7 @@ DERIVED_FEATURES = (
     "days_past_cutoff", "past_cutoff_ratio", "lag_volatility", "lag_acceleration",
 )
 FEATURE_NAMES = BASE_FEATURES + DERIVED_FEATURES
+FEATURES_LAYOUT = 1  # bumped whenever stored feature tables change meaning
 
 NO_PAYMENT_DAYS = 999.0  # days_since_payment of a customer without any paid invoice
 

@@ -240,8 +240,9 @@ def churn_label_rules(spark: SparkSession, path: str, as_of=None, months=None, m
 
 def _training_table(spark: SparkSession, path: str, cohort: fe.Cohort) -> tuple[str, BillingTables]:
     t = load_with_facts(spark, path)
-    table = (f"{dataset_dir(spark, path)}/churn/training_set/as_of={cohort.as_of.isoformat()}"
-             f"/months={cohort.months}/min_invoices={cohort.min_invoices}/source={t.signature}")
+    table = (f"{dataset_dir(spark, path)}/churn/training_set/layout={fe.FEATURES_LAYOUT}"
+             f"/as_of={cohort.as_of.isoformat()}/months={cohort.months}/min_invoices={cohort.min_invoices}"
+             f"/source={t.signature}")
     return table, t
 
 
