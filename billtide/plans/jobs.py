@@ -15,6 +15,7 @@ import datetime as dt
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from billtide.config import DEFAULT_POLICY, as_date, dataset_dir
 from billtide.operators import churn as ch
@@ -349,7 +350,7 @@ def persist_model(spark: SparkSession, path: str, model_name: str | None = None)
     """Save (again) a model trained on this load and upsert its run record; the row written."""
     registry = _trained_registry(spark, path)
     name, model = registry.load(model_name)
-    run = registry.runs().filter(f"model_name = '{name}'").first()
+    run = registry.runs().filter(F.col("model_name") == F.lit(name)).first()
     return registry.save(model, name, list(run["feature_names"]), dict(run["metrics"]),
                          [list(r) for r in run["confusion"]], run["lookback_months"], run["trained_at"])
 

@@ -194,3 +194,25 @@ def test_out_of_order_extract_is_reported(spark):
     _land(spark, [payment(2, 10, TS(2025, 1, 1), extracted_at=dt.datetime(2025, 1, 2, tzinfo=utc))], landing)
     with pytest.raises(RuntimeError):
         st.run_payment_rollup(spark, landing, table, ckpt)
+
+
+def test_payment_dedup_ignores_batching_and_order(spark):
+    utc = dt.timezone.utc
+    rows = [payment(i, 10 + i % 3, TS(2025, 1, 1 + i), extracted_at=dt.datetime(2025, 1, 2 + i, tzinfo=utc))
+            for i in range(6)]
+    schema = make_tables(spark).payments.schema
+    once = spark.createDataFrame(rows, schema)
+    batches = spark.createDataFrame(rows[3:] + rows[:4] + rows[1:2], schema).repartition(4)
+    a = sorted(tuple(r) for r in cf.unique_payments(once).collect())
+    b = sorted(tuple(r) for r in cf.unique_payments(batches).collect())
+    assert a == b and len(a) == 6
+
+
+def test_id_restrictions_only_remove_rows(spark):
+    t = make_tables(spark, [customer(1), customer(2)], [setting(1, 1), setting(2, 2)],
+                    [invoice(1, 1, D(2025, 1, 1)), invoice(2, 2, D(2025, 1, 1))], [])
+    everyone = {r["customer_id"]: tuple(r) for r in cu.customer_history(t).collect()}
+    one = {r["customer_id"]: tuple(r) for r in cu.customer_history(t, ids=[2]).collect()}
+    as_frame = {r["customer_id"]: tuple(r) for r in
+                cu.customer_history(t, ids=spark.createDataFrame([(2,), (2,)], "customer_id long")).collect()}
+    assert one == as_frame == {2: everyone[2]}
