@@ -3,7 +3,7 @@
 `Policy` holds the day limits, weights and thresholds that define payment
 periods, scores and tiers; the defaults are the billing team's rules.  The
 storage helpers resolve where jobs write their tables: a lake folder named by
-the session (``billtide.lake.dir``) or, failing that, a folder inside the
+the session (``spark.billtide.lake.dir``) or, failing that, a folder inside the
 cluster's shared checkpoint directory.
 """
 
@@ -15,8 +15,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
-LAKE_CONF = "billtide.lake.dir"
-HOT_SHARE_CONF = "billtide.skew.hotShare"
+LAKE_CONF = "spark.billtide.lake.dir"
+HOT_SHARE_CONF = "spark.billtide.skew.hotShare"
 
 
 @dataclass(frozen=True)
@@ -49,7 +49,7 @@ def as_date(value: dt.date | str | None, default: dt.date) -> dt.date:
 def lake_root(spark: SparkSession) -> str:
     """Folder under which jobs write their tables.
 
-    ``billtide.lake.dir`` wins when set; otherwise a ``billtide`` folder in
+    ``spark.billtide.lake.dir`` wins when set; otherwise a ``billtide`` folder in
     the cluster's shared checkpoint directory (``spark.checkpoint.dir``), and
     failing that in the session's table warehouse (``spark.sql.warehouse.dir``).
     """

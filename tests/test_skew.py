@@ -46,9 +46,9 @@ def test_split_join_equals_plain_join(spark, how):
 def test_reports_do_not_change_with_the_hot_path(spark):
     results = []
     for share in ("0.3", "2"):          # 2 disables the hot path
-        spark.conf.set("billtide.skew.hotShare", share)
+        spark.conf.set("spark.billtide.skew.hotShare", share)
         t = _tables(spark)
         results.append((sorted(tuple(r) for r in inv.invoice_periods(t).collect()),
                         sorted(tuple(r) for r in cu.customer_history(t).collect())))
-    spark.conf.unset("billtide.skew.hotShare")
+    spark.conf.unset("spark.billtide.skew.hotShare")
     assert results[0] == results[1]
