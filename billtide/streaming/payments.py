@@ -168,7 +168,7 @@ def invoice_attributes(spark: SparkSession, invoices: DataFrame, settings: DataF
     """Each invoice's customer, issue date, status and cutoff, stored once per upsert table.
 
     The table is partitioned by blocks of invoice ids, so a micro-batch that
-    touches a few invoices reads only their blocks: the batch's changed
+    touches a few invoices reads only their blocks: a small batch's changed
     invoices are broadcast and Spark prunes the other block folders at run
     time (dynamic partition pruning).
     """
@@ -187,8 +187,21 @@ def _classified(rows: DataFrame, policy: Policy) -> DataFrame:
         F.col("amount_paid").cast("decimal(22,2)"), "period")
 
 
-def _period_changes(rollup_changes: DataFrame, attributes: DataFrame, policy: Policy) -> DataFrame:
-    changed = F.broadcast(rollup_changes.withColumn("invoice_block", _block(F.col("invoice_id"))))
+BROADCAST_CHANGES = 1_000_000  # changed invoices per micro-batch up to which they are broadcast
+
+
+def _period_changes(rollup_changes: DataFrame, attributes: DataFrame, policy: Policy,
+                    changed_rows: int | None = None) -> DataFrame:
+    """Classify the invoices whose rollup changed in one micro-batch.
+
+    When the batch is known to be small (``changed_rows`` at most
+    `BROADCAST_CHANGES`), its rows are broadcast, which also lets Spark skip
+    every invoice block the batch does not touch; a larger batch (a first run
+    over a backlog) takes an ordinary shuffle join.
+    """
+    changed = rollup_changes.withColumn("invoice_block", _block(F.col("invoice_id")))
+    if changed_rows is not None and changed_rows <= BROADCAST_CHANGES:
+        changed = F.broadcast(changed)
     rows = attributes.join(changed, ["invoice_block", "invoice_id"], "inner")
     return _classified(rows, policy)
 
@@ -218,7 +231,12 @@ def run_period_upsert(spark: SparkSession, invoices: DataFrame, raw_settings: Da
         if not seeded:
             _write_batch(initial_periods(attributes, policy), table, -1)
             seeded = True
-        _write_batch(_period_changes(changes, attributes, policy), table, batch_id)
+        changes = changes.persist()  # counted, then joined: computed once
+        try:
+            count = changes.count()
+            _write_batch(_period_changes(changes, attributes, policy, count), table, batch_id)
+        finally:
+            changes.unpersist()
 
     rollup = streaming_rollup(payment_stream(spark, landing, max_files_per_trigger))
     query = (rollup.writeStream.outputMode("update")

@@ -56,5 +56,5 @@ def test_stream_batches_read_only_touched_invoice_blocks(spark, sample_dir):
     root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     settings = conform_settings(t.settings).select("customer_id", "cutoff_days")
     attrs = st.invoice_attributes(spark, t.invoices, settings, root)
-    changed = st._period_changes(payment_rollup(t.payments).limit(5), attrs, st.DEFAULT_POLICY)
+    changed = st._period_changes(payment_rollup(t.payments).limit(5), attrs, st.DEFAULT_POLICY, 5)
     assert "dynamicpruningexpression(" in _formatted(changed)
