@@ -5,10 +5,11 @@ netted.  Repeated extract rows share a payment_id and count once.  The rollup
 keeps the earliest payment time, the exact decimal sum and the lowest
 operator id (not necessarily the first payment's operator).
 
-Plan: payments are hash-partitioned on invoice_id once; deduplication on
-(invoice_id, payment_id) and the per-invoice aggregate both run inside that
-partitioning, so the whole rollup costs a single shuffle.  Copies of a
-payment always carry the same invoice_id, so they meet in one task.
+Plan: copies are removed with a shuffle on payment_id, whose values are
+unique, so its tasks are balanced whatever the invoices look like; the
+per-invoice aggregate then runs partially before its own shuffle, so even an
+invoice with a very large number of payments sends one partial row per task.
+The second shuffle carries about one row per invoice.
 """
 
 from __future__ import annotations
@@ -27,8 +28,7 @@ def payment_rollup(payments: DataFrame) -> DataFrame:
                 .filter(F.col("amount") > 0)
                 .select("invoice_id", "payment_id", "paid_at", "operator_id", "amount"))
     return (positive
-            .repartition("invoice_id")
-            .dropDuplicates(["invoice_id", "payment_id"])
+            .dropDuplicates(["payment_id"])
             .groupBy("invoice_id")
             .agg(F.min("paid_at").alias("first_paid_at"),
                  F.sum("amount").alias("amount_paid"),
