@@ -341,9 +341,16 @@ def fit_churn_model(spark: SparkSession, path: str, test_share: float = 0.2, see
 
 def cross_validate(spark: SparkSession, path: str, folds: int = 5, seed: int = 42) -> DataFrame:
     """ROC area of each of five stratified cross-validation folds."""
-    prepared = ml.prepare_samples(_training_samples(spark, path), 0.2, seed, folds)
-    rows, _ = ml.cross_validate(prepared, ml.BoostingParams(seed=int(seed)), folds)
-    return spark.createDataFrame(rows, "fold int, fold_rows bigint, fold_auc double")
+    params = ml.BoostingParams(seed=int(seed))
+    t = load_with_facts(spark, path)
+    table = ml.cv_results_table(registry_of(spark, path).root, t.signature, fe.TRAINING, 0.2, int(seed),
+                                int(folds), params)
+    rows = ml.stored_cv(spark, table)
+    if rows is None:
+        prepared = ml.prepare_samples(_training_samples(spark, path), 0.2, seed, folds)
+        rows, _ = ml.cross_validate(prepared, params, folds)
+        ml.store_cv(spark, table, rows)
+    return spark.createDataFrame(rows, ml.CV_SCHEMA)
 
 
 def persist_model(spark: SparkSession, path: str, model_name: str | None = None) -> DataFrame:

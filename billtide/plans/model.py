@@ -21,6 +21,7 @@ these are the closest available settings to the team's model definition.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 import math
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
@@ -151,6 +152,35 @@ def cross_validate(prepared: PreparedSamples, params: BoostingParams = BoostingP
     return fold_auc_rows(prepared, models, folds), models
 
 
+CV_SCHEMA = "fold int, fold_rows bigint, fold_auc double"
+
+
+def cv_results_table(root: str, signature: str, cohort: fe.Cohort, test_share: float, seed: int,
+                     folds: int, params: BoostingParams) -> str:
+    """Lake folder of the fold results of one load, cohort, split and model setting.
+
+    Fold results are deterministic for these inputs (hash-based folds, seeded
+    fits), so training runs and cross-validation jobs on the same load share
+    them instead of fitting the same five models again.
+    """
+    setting = hashlib.sha1(repr((cohort, test_share, seed, folds, params)).encode("utf-8")).hexdigest()[:16]
+    return f"{root}/cv/source={signature}/setting={setting}"
+
+
+def stored_cv(spark, table: str | None) -> list[tuple] | None:
+    if table is None:
+        return None
+    stored = lake.read_latest(spark, table)
+    if stored is None:
+        return None
+    return [(r["fold"], r["fold_rows"], r["fold_auc"]) for r in stored.orderBy("fold").collect()]
+
+
+def store_cv(spark, table: str | None, rows: list[tuple]) -> None:
+    if table is not None:
+        lake.write_version(spark.createDataFrame(rows, CV_SCHEMA).coalesce(1), table)
+
+
 def _population_std(values: list[float]) -> float:
     if not values:
         return float("nan")
@@ -190,7 +220,11 @@ def train_churn(tables: BillingTables, registry: ModelRegistry, as_of: dt.date |
     train = prepared.samples.filter(F.col("split") == "train")
     test = prepared.samples.filter(F.col("split") == "test")
 
-    cv_jobs = [(train.filter(F.col("fold") != k), params) for k in range(folds)]
+    spark = tables.spark
+    cv_table = None if tables.signature is None else cv_results_table(
+        registry.root, tables.signature, cohort, test_share, seed, folds, params)
+    cached_folds = stored_cv(spark, cv_table)
+    cv_jobs = [] if cached_folds else [(train.filter(F.col("fold") != k), params) for k in range(folds)]
     fitted = fit_many([(train, params)] + cv_jobs)
     model, cv_models = fitted[0], fitted[1:]
 
@@ -206,14 +240,15 @@ def train_churn(tables: BillingTables, registry: ModelRegistry, as_of: dt.date |
     scored_test = score(model, test)
     test_auc = mx.area_under_roc(scored_test, "probability")
     metrics["test_roc_auc"] = test_auc if test_auc is not None else float("nan")
-    fold_rows = fold_auc_rows(prepared, cv_models, folds)
+    fold_rows = cached_folds or fold_auc_rows(prepared, cv_models, folds)
+    if not cached_folds:
+        store_cv(spark, cv_table, fold_rows)
     aucs = [a for _, _, a in fold_rows if a is not None]
     metrics["cv_auc_mean"] = sum(aucs) / len(aucs) if aucs else float("nan")
     metrics["cv_auc_std"] = _population_std(aucs)
     confusion = mx.confusion_matrix(scored_test)
 
     registry.save(model, name, list(fe.FEATURE_NAMES), metrics, confusion, cohort.months, trained_at)
-    spark = tables.spark
     row = (name, prepared.n_samples, prepared.n_train, prepared.n_test, metrics["positive_pct"], cohort.months,
            *[metrics[c] for c in TRAIN_RESULT_COLUMNS[6:]])
     schema = ("model_name string, samples bigint, train_samples bigint, test_samples bigint, "

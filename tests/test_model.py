@@ -74,3 +74,12 @@ def test_probabilities_are_valid(trained):
     scored = ml.predict_churn(tables, registry)
     assert scored.filter((F.col("probability") < 0) | (F.col("probability") > 1)).count() == 0
     assert scored.filter(F.col("prediction") != (F.col("probability") >= 0.5).cast("int")).count() == 0
+
+
+def test_fold_results_are_stored_for_reuse(spark, trained):
+    tables, registry, r = trained
+    table = ml.cv_results_table(registry.root, tables.signature, fe.TRAINING, 0.2, 42, 5, SMALL)
+    rows = ml.stored_cv(spark, table)
+    assert rows is not None and [f for f, _, _ in rows] == [0, 1, 2, 3, 4]
+    assert sum(n for _, n, _ in rows) == r["train_samples"]
+    assert sum(a for _, _, a in rows) / 5 == pytest.approx(r["cv_auc_mean"])
