@@ -76,14 +76,17 @@ def billing_quality_checks(spark: SparkSession, path: str, load_id: str | None =
 # --- invoices and reports ----------------------------------------------------
 
 def payment_rollup(spark: SparkSession, path: str) -> DataFrame:
+    """Per invoice: first positive payment time, amount paid and lowest operator id."""
     return rollup_of(load_billing(spark, path))
 
 
 def invoice_periods(spark: SparkSession, path: str) -> DataFrame:
+    """Every invoice with its cutoff, first payment date, days to pay, amount paid and period."""
     return inv.invoice_periods(load_with_facts(spark, path))
 
 
 def invoice_flags(spark: SparkSession, path: str) -> DataFrame:
+    """Per invoice: paid flag, arrears flag and uncapped collected percentage."""
     return inv.invoice_flags(load_with_facts(spark, path))
 
 
@@ -94,6 +97,7 @@ def period_catalog(spark: SparkSession, path: str) -> DataFrame:
 
 def invoice_analysis(spark: SparkSession, path: str, start=DEFAULT_START, end=DEFAULT_END,
                      zone: int | None = None) -> DataFrame:
+    """Classified invoices of active customers with settings, issued in [start, end), optionally one zone."""
     return inv.invoice_analysis(load_with_facts(spark, path), as_date(start, DEFAULT_START),
                                 as_date(end, DEFAULT_END), zone)
 
@@ -109,23 +113,28 @@ def payment_behavior(spark: SparkSession, path: str, start=DEFAULT_START, end=DE
 
 def payment_behavior_by_zone(spark: SparkSession, path: str, start=DEFAULT_START,
                              end=DEFAULT_END) -> DataFrame:
+    """The payment behaviour report of one date range for every zone of active customers."""
     return rp.payment_behavior_by_zone(load_with_facts(spark, path), as_date(start, DEFAULT_START),
                                        as_date(end, DEFAULT_END))
 
 
 def payment_behavior_by_month(spark: SparkSession, path: str) -> DataFrame:
+    """The payment behaviour report for every issue month, first to last, gaps zero-filled."""
     return rp.payment_behavior_by_month(load_with_facts(spark, path))
 
 
 def annual_months(spark: SparkSession, path: str, year: int = DEFAULT_YEAR, zone: int | None = None) -> DataFrame:
+    """One year's months with invoices: counts and shares per period, amount paid per month."""
     return rp.annual_months(load_with_facts(spark, path), int(year), zone)
 
 
 def annual_summary(spark: SparkSession, path: str, year: int = DEFAULT_YEAR, zone: int | None = None) -> DataFrame:
+    """One year's invoice count and share per period (five rows)."""
     return rp.annual_summary(load_with_facts(spark, path), int(year), zone)
 
 
 def annual_summary_all_years(spark: SparkSession, path: str) -> DataFrame:
+    """The annual summary of every year, first to last, gaps zero-filled."""
     return rp.annual_summary_all_years(load_with_facts(spark, path))
 
 
@@ -142,11 +151,13 @@ def annual_report_document(spark: SparkSession, path: str, year: int = DEFAULT_Y
 # --- customers and ranking ---------------------------------------------------
 
 def customer_period_counts(spark: SparkSession, path: str) -> DataFrame:
+    """Lifetime counts of billable invoices per period, per customer with settings."""
     return cu.customer_period_counts(load_with_facts(spark, path))
 
 
 def customer_history(spark: SparkSession, path: str, threshold: int = DEFAULT_POLICY.min_rated_invoices,
                      ids=None) -> DataFrame:
+    """Lifetime payment score, risk tier and punctuality per customer with billable invoices."""
     policy = replace(DEFAULT_POLICY, min_rated_invoices=int(threshold))
     return cu.customer_history(load_with_facts(spark, path), ids, policy)
 
@@ -162,42 +173,51 @@ def customer_history_documents(spark: SparkSession, path: str) -> DataFrame:
 
 def top_customers(spark: SparkSession, path: str, start=DEFAULT_START, end=DEFAULT_END, k: int = 100,
                   order: str = "best") -> DataFrame:
+    """Best or worst k customers by payment score within [start, end)."""
     return cu.top_customers(load_with_facts(spark, path), as_date(start, DEFAULT_START),
                             as_date(end, DEFAULT_END), int(k), order)
 
 
 def ranking_counts(spark: SparkSession, path: str, threshold: int = 2) -> DataFrame:
+    """Lifetime independent condition counts per active customer with enough invoices."""
     return rk.ranking_counts(load_with_facts(spark, path), threshold)
 
 
 def avg_days_overdue(spark: SparkSession, path: str, threshold: int = 2) -> DataFrame:
+    """Mean days paid past the cutoff per active customer of the ranking."""
     return rk.avg_days_overdue(load_with_facts(spark, path), threshold)
 
 
 def global_ranking(spark: SparkSession, path: str, page: int = 1, size: int = 50, order: str = "worst",
                    search: str | None = None, tier: str | None = None, unlimited: bool = False) -> DataFrame:
+    """One page of the lifetime ranking of active customers, with contacts and counts."""
     return rk.global_ranking(load_with_facts(spark, path), page, size, order, search, tier, unlimited)
 
 
 def global_ranking_totals(spark: SparkSession, path: str, page: int = 1, size: int = 50,
                           search: str | None = None, tier: str | None = None,
                           unlimited: bool = False) -> DataFrame:
+    """Matching customers and page count of the ranking after search and tier filters."""
     return rk.global_ranking_totals(load_with_facts(spark, path), page, size, search, tier, unlimited)
 
 
 def global_stats(spark: SparkSession, path: str) -> DataFrame:
+    """Portfolio statistics over the whole ranking: tiers, mean score and invoice sums."""
     return rk.global_stats(load_with_facts(spark, path))
 
 
 def search_customers(spark: SparkSession, path: str, term: str | None = "perez") -> DataFrame:
+    """Customers whose name or national id contains the term, ignoring case and accents."""
     return cu.search_customers(load_billing(spark, path), term)
 
 
 def customer_contacts(spark: SparkSession, path: str) -> DataFrame:
+    """Ranking contact fields: best phone and placeholders for missing values."""
     return cu.customer_contacts(load_billing(spark, path))
 
 
 def contact_card(spark: SparkSession, path: str) -> DataFrame:
+    """Churn-report contact fields: 'N/A' for any missing or empty value."""
     return cu.contact_card(load_billing(spark, path))
 
 
@@ -218,23 +238,28 @@ def _cohort(base: fe.Cohort, as_of=None, months=None, min_invoices=None, statuse
 
 def churn_cohort(spark: SparkSession, path: str, as_of=None, months=None, min_invoices=None,
                  statuses=None) -> DataFrame:
-    return fe.churn_cohort(load_with_facts(spark, path), _cohort(fe.TRAINING, as_of, months, min_invoices, statuses))
+    """Customers eligible for churn features, with status and window invoice count."""
+    cohort = _cohort(fe.TRAINING, as_of, months, min_invoices, statuses)
+    return fe.churn_cohort(load_with_facts(spark, path), cohort)
 
 
 def churn_base_features(spark: SparkSession, path: str, as_of=None, months=None, min_invoices=None,
                         statuses=None) -> DataFrame:
+    """The 25 base churn features per cohort customer."""
     return fe.churn_base_features(load_with_facts(spark, path),
                                   _cohort(fe.TRAINING, as_of, months, min_invoices, statuses))
 
 
 def churn_derived_features(spark: SparkSession, path: str, as_of=None, months=None, min_invoices=None,
                            statuses=None) -> DataFrame:
+    """The 15 derived churn features per cohort customer, cleaned."""
     return fe.churn_derived_features(load_with_facts(spark, path),
                                      _cohort(fe.TRAINING, as_of, months, min_invoices, statuses))
 
 
 def churn_label_rules(spark: SparkSession, path: str, as_of=None, months=None, min_invoices=None,
                       statuses=None) -> DataFrame:
+    """The rule-based churn label and the first rule that fires, per cohort customer."""
     return fe.churn_label_rules(load_with_facts(spark, path),
                                 _cohort(fe.TRAINING, as_of, months, min_invoices, statuses))
 
@@ -267,24 +292,29 @@ def stored_training_set(spark: SparkSession, path: str, cohort: fe.Cohort = fe.T
 
 
 def churn_scoring_set(spark: SparkSession, path: str, as_of=None) -> DataFrame:
+    """Cleaned churn features of active customers to be scored."""
     return fe.churn_features(load_with_facts(spark, path), _cohort(fe.SCORING, as_of))
 
 
 def churn_customer_features(spark: SparkSession, path: str, as_of=None, ids=None) -> DataFrame:
+    """Cleaned churn features of every customer with an invoice in twelve months."""
     return fe.churn_features(load_with_facts(spark, path), _cohort(fe.ANY_CUSTOMER, as_of), ids)
 
 
 def class_balance(spark: SparkSession, path: str, as_of=None, months=None, min_invoices=None) -> DataFrame:
+    """Sample count, positives, negatives and positive percentage of the training set."""
     t = load_with_facts(spark, path)
     return fe.class_balance(fe.churn_features(t, _cohort(fe.TRAINING, as_of, months, min_invoices)))
 
 
 def feature_vectors(spark: SparkSession, path: str, as_of=None, months=None, min_invoices=None) -> DataFrame:
+    """The 40 training features of each sample as one ordered array, with its label."""
     t = load_with_facts(spark, path)
     return fe.feature_vectors(fe.churn_features(t, _cohort(fe.TRAINING, as_of, months, min_invoices)))
 
 
 def risk_factors(spark: SparkSession, path: str, as_of=None) -> DataFrame:
+    """Readable churn risk factors per customer from fixed rules on its features."""
     t = load_with_facts(spark, path)
     return fe.risk_factors(fe.churn_features(t, _cohort(fe.ANY_CUSTOMER, as_of)))
 
@@ -296,14 +326,17 @@ def _training_samples(spark: SparkSession, path: str) -> DataFrame:
 
 
 def stratified_split(spark: SparkSession, path: str, test_share: float = 0.2, seed: int = 42) -> DataFrame:
+    """Seeded train/test split of the stored training samples with exact class shares."""
     return sm.stratified_split(_training_samples(spark, path), test_share, seed)
 
 
 def class_weights(spark: SparkSession, path: str, test_share: float = 0.2, seed: int = 42) -> DataFrame:
+    """Training negatives, positives and the positive-class weight of the split."""
     return sm.class_weights(sm.stratified_split(_training_samples(spark, path), test_share, seed))
 
 
 def cv_folds(spark: SparkSession, path: str, folds: int = 5, seed: int = 42) -> DataFrame:
+    """Five stratified cross-validation folds over the training split."""
     split = sm.stratified_split(_training_samples(spark, path), 0.2, seed)
     return sm.cv_folds(split, folds, seed)
 
@@ -363,19 +396,23 @@ def persist_model(spark: SparkSession, path: str, model_name: str | None = None)
 
 
 def model_runs(spark: SparkSession, path: str) -> DataFrame:
+    """Saved churn models of this load, newest first, with test accuracy and ROC-AUC."""
     return _model_runs(_trained_registry(spark, path))
 
 
 def latest_model_info(spark: SparkSession, path: str) -> DataFrame:
+    """The most recently saved churn model's record: metrics, sample counts and features."""
     return _latest_model_info(_trained_registry(spark, path))
 
 
 def predict_churn(spark: SparkSession, path: str, model_name: str | None = None, as_of=None) -> DataFrame:
+    """Churn probability, percentage and predicted class per active customer to score."""
     registry = _trained_registry(spark, path)
     return ml.predict_churn(load_with_facts(spark, path), registry, model_name, _cohort(fe.SCORING, as_of))
 
 
 def feature_importance(spark: SparkSession, path: str, model_name: str | None = None) -> DataFrame:
+    """Importance and rank of each of the 40 features in a saved churn model."""
     return ml.feature_importance(_trained_registry(spark, path), model_name)
 
 
@@ -392,6 +429,7 @@ def at_risk_customers(spark: SparkSession, path: str, min_pct: float = 50.0, lim
 
 
 def explain_churn(spark: SparkSession, path: str, ids=None, model_name: str | None = None) -> DataFrame:
+    """Per customer churn percentage, tier, risk factors, action and key figures."""
     t = load_with_facts(spark, path)
     registry = _trained_registry(spark, path)
     scored = ml.predict_churn(t, registry, model_name, fe.ANY_CUSTOMER, ids)
