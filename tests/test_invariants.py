@@ -64,3 +64,17 @@ def test_results_do_not_depend_on_partitioning(spark, sample_dir):
                     assert u == pytest.approx(v, rel=1e-12, abs=1e-9)
                 else:
                     assert u == v
+
+
+def test_annual_document_matches_the_annual_reports(spark, sample_dir):
+    from billtide.plans import documents as docs
+    t = load_billing(spark, sample_dir)
+    doc = docs.annual_report_document(t, 2024).first()
+    summary = {r["period"]: (r["invoice_count"], r["share_pct"]) for r in rp.annual_summary(t, 2024).collect()}
+    assert {s["period"]: (s["invoice_count"], s["share_pct"]) for s in doc["summary"]} == summary
+    months = {(r["month"], r["period"]): (r["invoice_count"], r["share_pct"], r["month_total"], r["month_amount_paid"])
+              for r in rp.annual_months(t, 2024).collect()}
+    flat = {(m["month"], p["period"]): (p["invoice_count"], p["share_pct"], m["month_total"], m["month_amount_paid"])
+            for m in doc["months"] for p in m["periods"]}
+    assert flat == months
+    assert [m["month"] for m in doc["months"]] == sorted({k[0] for k in months})
