@@ -216,3 +216,23 @@ def test_id_restrictions_only_remove_rows(spark):
     as_frame = {r["customer_id"]: tuple(r) for r in
                 cu.customer_history(t, ids=spark.createDataFrame([(2,), (2,)], "customer_id long")).collect()}
     assert one == as_frame == {2: everyone[2]}
+
+
+def test_ranking_search_and_tier_filters(spark):
+    # made-up customers; all pay on day 1, except customer 3 who never pays
+    custs = [customer(1, name="José Pérez"), customer(2, name="Ana Gómez", national_id="1.234.567"),
+             customer(3, name="PEREZ LTDA")]
+    invs, pays = [], []
+    for c in (1, 2, 3):
+        for j in range(2):
+            iid = c * 10 + j
+            invs.append(invoice(iid, c, D(2025, 1, 1), "PAID" if c != 3 else "UNPAID"))
+            if c != 3:
+                pays.append(payment(iid, iid, TS(2025, 1, 2)))
+    t = make_tables(spark, custs, [setting(c, c) for c in (1, 2, 3)], invs, pays)
+    assert sorted(r["customer_id"] for r in rk.global_ranking(t, search="perez").collect()) == [1, 3]
+    assert [r["customer_id"] for r in rk.global_ranking(t, search="234").collect()] == [2]
+    assert [r["customer_id"] for r in rk.global_ranking(t, tier="critical").collect()] == [3]
+    assert [r["customer_id"] for r in rk.global_ranking(t, order="best").collect()] == [1, 2, 3]
+    totals = rk.global_ranking_totals(t, search="perez", tier="low").first()
+    assert (totals["total_customers"], totals["total_pages"]) == (1, 1)
