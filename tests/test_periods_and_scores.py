@@ -148,3 +148,21 @@ def test_half_even_rounding(spark, num, den, digits, want):
     from billtide.functions.rounding import ratio_half_even
     df = spark.createDataFrame([(num, den)], "num long, den long")
     assert df.select(ratio_half_even("num", "den", digits, None).alias("r")).first()["r"] == want
+
+
+def test_zone_zero_is_a_real_zone_and_top_lists(spark):
+    # made-up customers in zone 0 and zone 1, and one without a zone
+    t = make_tables(spark, [customer(1), customer(2), customer(3)],
+                    [setting(1, 1, zone=0), setting(2, 2, zone=1), setting(3, 3, zone=None)],
+                    [invoice(1, 1, ISSUE), invoice(2, 2, ISSUE), invoice(3, 3, ISSUE), invoice(4, 2, ISSUE)],
+                    [payment(1, 1, _paid(1)), payment(2, 2, _paid(20)), payment(3, 3, _paid(2))])
+    zero = {r["period"]: r["invoice_count"] for r in rp.payment_behavior(t, ISSUE, D(2024, 11, 1), zone=0).collect()}
+    assert sum(zero.values()) == 1 and zero["OPTIMAL"] == 1
+    by_zone = {(r["zone"], r["period"]): r["invoice_count"] for r in
+               rp.payment_behavior_by_zone(t, ISSUE, D(2024, 11, 1)).collect()}
+    assert by_zone[(None, "OPTIMAL")] == 1 and by_zone[(1, "CRITICAL")] == 1 and by_zone[(1, "PENDING")] == 0
+    best = [r["customer_id"] for r in cu.top_customers(t, ISSUE, D(2024, 11, 1), k=2, order="best").collect()]
+    worst = [r["customer_id"] for r in cu.top_customers(t, ISSUE, D(2024, 11, 1), k=3, order="worst").collect()]
+    assert best == [1, 3] and worst == [2, 1, 3]
+    with pytest.raises(ValueError):
+        cu.top_customers(t, ISSUE, D(2024, 11, 1), k=0)
