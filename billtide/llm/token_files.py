@@ -10,7 +10,6 @@ its range and skips the others.
 
 from __future__ import annotations
 
-import uuid
 from dataclasses import dataclass
 
 import numpy as np
@@ -20,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from billtide.llm.packing import END_ID, tokenizer_path
-from billtide.llm.tasks import read_table
+from billtide.llm.tasks import read_table, shared_folder
 from billtide.llm.tokens import Encoder
 from billtide.llm.words import binaries, chunks, mix
 
@@ -178,12 +177,6 @@ def read_documents(spark: SparkSession, path: str, keys: list[int] | None = None
         "doc_id", (F.col("shard_start") + F.col("place")).alias("start"), "n_tokens", "ids")
 
 
-def shared_folder(spark: SparkSession, name: str) -> str:
-    """A new folder path that the driver and all executors can reach."""
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.sql.warehouse.dir")
-    return f"{root.rstrip('/')}/{name}-{uuid.uuid4().hex}"
-
-
 def written_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Write all documents as token files, and report from the files where each lies, with a checksum of its ids."""
     path = shared_folder(spark, "token-files")
