@@ -21,10 +21,9 @@ MIN_LINES = 2
 
 def _suffixes(documents: DataFrame, min_lines: int, text: str) -> DataFrame:
     """``suffixes``: position and name of each non-blank line that begins a run of ``min_lines`` such lines."""
-    lines = F.transform(F.split(text, "\n"), lambda line, at: F.struct(at.alias("at"), F.trim(F.regexp_replace(line, r"\s+", " ")).alias("line")))
-    named = documents.withColumn("suffixes", F.transform(
-        F.filter(lines, lambda x: x["line"] != ""),
-        lambda x: F.struct(x["at"].alias("at"), x["at"].alias("last"), F.xxhash64(x["line"]).alias("name"))))
+    lines = F.transform(F.split(text, "\n"), lambda line, at: F.struct(
+        at.alias("at"), at.alias("last"), F.xxhash64(F.trim(line, F.lit(" \t\r"))).alias("name")))
+    named = documents.withColumn("suffixes", F.filter(lines, lambda x: x["name"] != F.xxhash64(F.lit(""))))
     depth = 1
     while depth < min_lines:
         step = min(depth, min_lines - depth)
@@ -41,7 +40,7 @@ def delete_repeated_lines(documents: DataFrame, min_lines: int = MIN_LINES, doc_
     """Documents without later copies of runs of at least ``min_lines`` lines, and ``n_removed``, the lines deleted from each.
 
     Blank lines take no part in runs, and go only from inside a deleted one; lines that differ only in white
-    space are equal.  Earlier means a smaller ``doc_id`` (null first), then an earlier line, so
+    space at their ends are equal.  Earlier means a smaller ``doc_id`` (null first), then an earlier line, so
     the first copy of every line always stays.  Null and empty texts stay as they
     are.  Equal rows count as one document and keep the same lines.  All columns are
     kept; one named ``n_removed`` is replaced.

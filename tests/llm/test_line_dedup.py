@@ -7,7 +7,7 @@ def _expected(rows, size):
     """Each text without later copies, by comparing all runs of lines."""
     runs, gone = {}, {}
     for key, text in sorted(set(rows), key=lambda r: (r[0] is not None, r[0] or 0)):
-        lines = [(i, " ".join(x.split())) for i, x in enumerate((text or "").split("\n")) if x.strip()]
+        lines = [(i, x.strip()) for i, x in enumerate((text or "").split("\n")) if x.strip()]
         for k in range(len(lines) - size + 1):
             run = tuple(x for _, x in lines[k:k + size])
             if run in runs:
