@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from billtide.llm.tasks import read_table, text_megabytes
-from billtide.llm.tokens import Encoder
+from billtide.llm.tokens import encoder_for
 from billtide.llm.words import binaries, chunks
 
 WINDOW = 4096
@@ -88,7 +88,7 @@ def cut_pieces(documents: DataFrame, tokenizer: str, window: int = WINDOW, end_i
     or empty text is one piece that holds the end id alone.
     """
     def run(batches):
-        encoder = Encoder(tokenizer)
+        encoder = encoder_for(tokenizer)
         for batch in chunks(batches, text):
             ids, first = encoder.encode(batch.column(text), end_id)
             tokens = np.diff(first)

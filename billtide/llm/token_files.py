@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from billtide.llm.packing import END_ID, tokenizer_path
 from billtide.llm.tasks import read_table, shared_folder
-from billtide.llm.tokens import Encoder
+from billtide.llm.tokens import encoder_for
 from billtide.llm.words import binaries, chunks, mix
 
 SHARD_BYTES = 8 << 20
@@ -96,7 +96,7 @@ def write_token_files(documents: DataFrame, path: str, tokenizer: str, end_id: i
     is written.  ``path`` must not exist yet.
     """
     def run(batches):
-        encoder, part = Encoder(tokenizer), TaskContext.get().partitionId()
+        encoder, part = encoder_for(tokenizer), TaskContext.get().partitionId()
         previous = None
         for number, batch in enumerate(chunks(batches, text, SHARD_BYTES)):
             keys = batch.column("key").to_numpy()

@@ -1,23 +1,29 @@
 """Fast encoding of many texts with a public tokenizer file.
 
 The tokenizers that this module is for split a text before white space, so the
-stretch from one white space to the next always gives the same ids.  Each task
-keeps the ids of the stretches it has met; only new ones go to the tokenizers
-library.
+stretch from one white space to the next always gives the same ids; so do a word
+and the punctuation after it.  A Python worker keeps the ids of the stretches it
+has met, over all its tasks; only new ones go to the tokenizers library.
 """
 
 from __future__ import annotations
 
 import os
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 
 from billtide.llm.words import _byte_values, _span_hashes, ranges, text_bytes
 
-SLOTS = 1 << 21
+SLOTS = 1 << 22
 POOL = 1 << 24
 
+LETTER = np.zeros(256, bool)
+LETTER[[*range(0x41, 0x5B), *range(0x61, 0x7B)]] = True
+PUNCTUATION = np.zeros(256, bool)
+PUNCTUATION[[ord(c) for c in "!(),.:;?]"]] = True
+
 
 class Encoder:
     """Encodes Arrow string arrays; strings of special tokens in a text are ordinary text."""
@@ -34,7 +40,7 @@ class Encoder:
     def _forget(self) -> None:
         self.used = 0
         self.keys = np.zeros(SLOTS, np.uint64)
-        self.at = np.zeros(SLOTS, np.int64)
+        self.at = np.zeros(SLOTS, np.int32)
         self.size = np.zeros(SLOTS, np.int32)
 
     def encode(self, texts: pa.Array, end_id: int | None = None) -> tuple[np.ndarray, np.ndarray]:
@@ -77,12 +83,19 @@ class Encoder:
         return at, size
 
 
+@lru_cache(maxsize=1)
+def encoder_for(path: str) -> Encoder:
+    """The worker's encoder for a tokenizer file."""
+    return Encoder(path)
+
+
 def _stretches(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """Where texts begin, and white space that follows a character that surely isn't white space."""
+    """Where texts begin, white space after a character that surely isn't white space, and ASCII punctuation after a letter."""
     space = (data == 0x20) | (data == 0x0A)
     before = np.zeros(len(data), bool)
     before[1:] = (data[:-1] > 0x20) & (data[:-1] < 0x7F)
     before[2:] |= (data[1:-1] >= 0x80) & (data[:-2] == 0xC3)
     cut = space & before
+    cut[1:] |= PUNCTUATION[data[1:]] & LETTER[data[:-1]]
     cut[offsets[:-1][np.diff(offsets) > 0]] = True
     return np.flatnonzero(cut)
