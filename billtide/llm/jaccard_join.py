@@ -201,10 +201,9 @@ def near_duplicates(documents: DataFrame, percent: int = PERCENT, shingle: int =
     """
     sets = stored(_sets(documents, shingle, percent, doc_id, text))
     able = sets.where("doc_id is not null and size(keys) > 0")
-    one = able.groupBy("n_shingles", "signature").agg(F.min("doc_id").alias("id"))
-    equal = able.join(one, ["n_shingles", "signature"]).select(F.col("doc_id").alias("a"), F.col("id").alias("b"))
-    chosen = stored(able.join(one, ["n_shingles", "signature"]).where("doc_id = id")
-                    .dropDuplicates(["id", "n_shingles", "signature"]).select("id", "n_shingles", "keys"))
+    chosen = stored(able.groupBy("n_shingles", "signature").agg(F.min("doc_id").alias("id"), F.any_value("keys").alias("keys")))
+    equal = (able.select("doc_id", "n_shingles", "signature").join(chosen.drop("keys"), ["n_shingles", "signature"])
+             .select(F.col("doc_id").alias("a"), F.col("id").alias("b")))
     postings = _keys(chosen, percent)
     counts = postings.groupBy("key").count().where("count > 1")
     postings = stored(postings.join(counts, "key"))
