@@ -24,7 +24,7 @@ from billtide.llm.words import binaries, chunks
 
 WINDOW = 4096
 END_ID = 2
-GROUP_MB = 64
+GROUP_MB = 16
 VOCABULARY = "word_bpe_49k.json"
 
 

@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 from billtide.llm.tasks import text_megabytes
 
 GROUP = "text group"
-GROUP_MB = 4
-BUCKET_MB = 16
+GROUP_MB = 2
+BUCKET_MB = 8
 MOST = np.iinfo(np.uint16).max
 
 KEYS = f"bucket int, `{GROUP}` int, keys binary, counts binary"

@@ -16,8 +16,8 @@ import pyarrow as pa
 
 from billtide.llm.words import _byte_values, _span_hashes, ranges, text_bytes
 
-SLOTS = 1 << 22
-POOL = 1 << 24
+SLOTS = 1 << 21
+POOL = 1 << 23
 
 LETTER = np.zeros(256, bool)
 LETTER[[*range(0x41, 0x5B), *range(0x61, 0x7B)]] = True
