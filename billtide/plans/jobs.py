@@ -23,6 +23,7 @@ from billtide.operators import customers as cu
 from billtide.operators import features as fe
 from billtide.operators import invoices as inv
 from billtide.operators import ranking as rk
+from billtide.operators import receivables as rc
 from billtide.operators import reports as rp
 from billtide.operators import sampling as sm
 from billtide.operators.payments import rollup_of
@@ -356,14 +357,6 @@ def train_churn(spark: SparkSession, path: str, as_of=None, months: int = 12, mi
                           float(test_share), int(seed), model_name, params)
 
 
-def _trained_registry(spark: SparkSession, path: str) -> ModelRegistry:
-    """The load's registry, training the default model first when none is saved."""
-    registry = registry_of(spark, path)
-    if registry.latest_name() is None:
-        train_churn(spark, path).collect()
-    return registry
-
-
 def fit_churn_model(spark: SparkSession, path: str, test_share: float = 0.2, seed: int = 42) -> DataFrame:
     """Fit the churn classifier on the weighted training split; a summary of the fitted model."""
     prepared = ml.prepare_samples(_training_samples(spark, path), test_share, seed)
@@ -388,7 +381,7 @@ def cross_validate(spark: SparkSession, path: str, folds: int = 5, seed: int = 4
 
 def persist_model(spark: SparkSession, path: str, model_name: str | None = None) -> DataFrame:
     """Save (again) a model trained on this load and upsert its run record; the row written."""
-    registry = _trained_registry(spark, path)
+    registry = registry_of(spark, path)
     name, model = registry.load(model_name)
     run = registry.runs().filter(F.col("model_name") == F.lit(name)).first()
     return registry.save(model, name, list(run["feature_names"]), dict(run["metrics"]),
@@ -397,40 +390,52 @@ def persist_model(spark: SparkSession, path: str, model_name: str | None = None)
 
 def model_runs(spark: SparkSession, path: str) -> DataFrame:
     """Saved churn models of this load, newest first, with test accuracy and ROC-AUC."""
-    return _model_runs(_trained_registry(spark, path))
+    return _model_runs(registry_of(spark, path))
 
 
 def latest_model_info(spark: SparkSession, path: str) -> DataFrame:
     """The most recently saved churn model's record: metrics, sample counts and features."""
-    return _latest_model_info(_trained_registry(spark, path))
+    return _latest_model_info(registry_of(spark, path))
 
 
 def predict_churn(spark: SparkSession, path: str, model_name: str | None = None, as_of=None) -> DataFrame:
     """Churn probability, percentage and predicted class per active customer to score."""
-    registry = _trained_registry(spark, path)
+    registry = registry_of(spark, path)
     return ml.predict_churn(load_with_facts(spark, path), registry, model_name, _cohort(fe.SCORING, as_of))
 
 
 def feature_importance(spark: SparkSession, path: str, model_name: str | None = None) -> DataFrame:
     """Importance and rank of each of the 40 features in a saved churn model."""
-    return ml.feature_importance(_trained_registry(spark, path), model_name)
+    return ml.feature_importance(registry_of(spark, path), model_name)
 
 
 def at_risk_customers(spark: SparkSession, path: str, min_pct: float = 50.0, limit: int | None = None,
                       model_name: str | None = None) -> DataFrame:
     """Active customers at or above the churn threshold; the list is written per run."""
     t = load_with_facts(spark, path)
-    registry = _trained_registry(spark, path)
+    registry = registry_of(spark, path)
     name = model_name or registry.latest_name()
     scored = ml.predict_churn(t, registry, name, fe.SCORING)
-    rows = ch.at_risk_customers(scored, fe.churn_features(t, fe.SCORING), t.customers, min_pct, limit)
+    rows = ch.at_risk_customers(scored, fe.churn_features(t, fe.SCORING), t.customers, min_pct, limit, exact=True)
     out = f"{dataset_dir(spark, path)}/churn/at_risk/model={name}/min_pct={float(min_pct)}/limit={limit or 'all'}"
-    return _written(rows, out).orderBy("churn_pct", "customer_id", ascending=[False, True])
+    return _written(rows, out).orderBy("exact_pct", "customer_id", ascending=[False, True]).drop("exact_pct")
 
 
 def explain_churn(spark: SparkSession, path: str, ids=None, model_name: str | None = None) -> DataFrame:
     """Per customer churn percentage, tier, risk factors, action and key figures."""
     t = load_with_facts(spark, path)
-    registry = _trained_registry(spark, path)
+    registry = registry_of(spark, path)
     scored = ml.predict_churn(t, registry, model_name, fe.ANY_CUSTOMER, ids)
     return ch.explain_churn(scored, fe.churn_features(t, fe.ANY_CUSTOMER, ids), t.customers)
+
+
+# --- receivables --------------------------------------------------------------
+
+def receivables_aging(spark: SparkSession, path: str, as_of=None) -> DataFrame:
+    """What each customer owes on unpaid invoices at a date, by how long it is overdue."""
+    return rc.receivables_aging(load_billing(spark, path), as_date(as_of, DEFAULT_POLICY.as_of))
+
+
+def reconcile_collections(spark: SparkSession, path: str) -> DataFrame:
+    """Invoices whose collected amount disagrees with the payments and refunds on record."""
+    return rc.reconcile_collections(load_billing(spark, path))

@@ -213,9 +213,10 @@ def train_churn(tables: BillingTables, registry: ModelRegistry, as_of: dt.date |
     cohort = fe.Cohort(as_of=as_of or fe.TRAINING.as_of, months=months, min_invoices=min_invoices)
     name = model_name or default_model_name(cohort.as_of)
     trained_at = dt.datetime.now(dt.timezone.utc)
-    samples = write_samples(fe.churn_training_set(tables, cohort), f"{registry.root}/features/{name}")
+    samples = fe.churn_training_set(tables, cohort)
     if samples.isEmpty():
         raise ValueError("the churn cohort is empty; nothing to train on")
+    samples = write_samples(samples, f"{registry.root}/features/{name}")
     prepared = prepare_samples(samples, test_share, seed, folds, f"{registry.root}/features/{name}_prepared")
     train = prepared.samples.filter(F.col("split") == "train")
     test = prepared.samples.filter(F.col("split") == "test")

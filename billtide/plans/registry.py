@@ -62,8 +62,7 @@ class ModelRegistry:
         path = f"{self.model_path(name)}/{lake.VERSION_PREFIX}{lake.run_id()}"
         model.write().save(path)
         saved_at = dt.datetime.now(dt.timezone.utc)
-        if trained_at.tzinfo is None:
-            trained_at = trained_at.replace(tzinfo=dt.timezone.utc)
+        trained_at = trained_at.astimezone(dt.timezone.utc)  # Spark returns timestamps as local times without a zone
         saved_at = max(saved_at, trained_at)
         row = (name, path, list(feature_names), {k: float(v) for k, v in metrics.items() if v is not None},
                [[int(x) for x in r] for r in confusion], int(lookback_months), trained_at, saved_at)

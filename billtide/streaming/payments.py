@@ -1,22 +1,16 @@
 """Streaming payment rollup and invoice period upserts.
 
-Payment extracts land as files in a folder, in extraction order.  A
-Structured Streaming query reads them, drops repeated payment_ids and keeps
-the per-invoice rollup (earliest time, sum, lowest operator) in Spark's state
-store, emitting each changed invoice's complete new value per micro-batch.
-There is no lateness cutoff on the payment date: a payment that arrives weeks
-late still updates its invoice.  Copies of a payment are identical rows, so
-they share extracted_at; deduplication state is therefore kept only within a
-watermark on extracted_at, which bounds it without ever letting a copy in.
-Extracts must land in extraction order: a row that falls behind the
-watermark would be skipped, so a run that sees one fails instead.
+Payment extracts land as files in a folder, in any order.  Every micro-batch
+adds its positive payments to a stored payments table, partitioned by blocks of
+invoice ids, and computes the invoices it touches anew from all their stored
+payments, one per payment_id.  So there is no lateness cutoff, copies count
+once however far apart they arrive, and a batch that is replayed, after a
+failure or with a new checkpoint, gives the same rows again.
 
 The sink is an upsert table written as a change log: every micro-batch writes
-the changed keys as a new version of its own ``batch=<id>`` folder (a batch
-replayed after a failure writes again and its newest complete write counts,
-so replays are idempotent), and the table reads as the latest row per key.  `compact_upserts` folds the log into a
-snapshot so readers do not scan every batch forever.  Checkpoints make stops
-and restarts resume exactly where they left off.
+the changed keys under the next number of the log, and the table reads as the
+row with the highest number per key.  `compact_upserts` folds the log into a
+snapshot so readers do not scan every batch forever.
 """
 
 from __future__ import annotations
@@ -24,15 +18,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from billtide.config import DEFAULT_POLICY, Policy
+from billtide.config import DEFAULT_POLICY, Policy, hot_share
 from billtide.operators.invoices import INVOICE_PERIODS_SQL, classify
+from billtide.operators.joins import find_hot_keys, join_on_key
+from billtide.operators.payments import payment_rollup
 from billtide.sources import lake
 from billtide.sources.conform import conform_settings
 from billtide.sources.tables import PAYMENTS_SCHEMA
 
-DEDUP_HORIZON = "1 day"  # how long after its extraction a payment's copies can still arrive
-
-
 def payment_stream(spark: SparkSession, landing: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Raw payment extracts arriving as Parquet files under ``landing``."""
     reader = spark.readStream.schema(PAYMENTS_SCHEMA)
@@ -41,21 +34,41 @@ def payment_stream(spark: SparkSession, landing: str, max_files_per_trigger: int
     return reader.parquet(landing)
 
 
-def streaming_rollup(payments: DataFrame) -> DataFrame:
-    """Stateful per-invoice rollup of positive, deduplicated payments."""
-    positive = payments.filter(F.col("amount") > 0)
-    unique = positive.withWatermark("extracted_at", DEDUP_HORIZON) \
-        .dropDuplicatesWithinWatermark(["payment_id"])
-    return unique.groupBy("invoice_id").agg(
-        F.min("paid_at").alias("first_paid_at"),
-        F.sum("amount").alias("amount_paid"),
-        F.min("operator_id").alias("operator_id"),
-    )
+INVOICE_BLOCK = 1_000_000  # invoice ids per folder of the stored payments and invoice attributes
+BROADCAST_CHANGES = 1_000_000  # changed invoices per micro-batch up to which they are broadcast
+
+
+def _block(c):
+    return F.floor(c / F.lit(INVOICE_BLOCK)).cast("bigint")
+
+
+def stored_payments(spark: SparkSession, table: str) -> DataFrame | None:
+    """All positive payments that micro-batches have stored, copies included."""
+    versions = lake.complete_versions(spark, f"{table}/payments")
+    if not versions:
+        return None
+    return spark.read.option("basePath", f"{table}/payments").parquet(*versions)
 
 
-def _write_batch(changes: DataFrame, table: str, batch_id: int) -> None:
-    lake.write_version(changes.withColumn("batch_id", F.lit(int(batch_id)).cast("bigint")),
-                       f"{table}/log/batch={int(batch_id)}")
+def _changed_rollup(batch: DataFrame, table: str) -> DataFrame:
+    """Store a batch's payments; the complete new rollup of every invoice that it touches."""
+    spark = batch.sparkSession
+    positive = batch.filter(F.col("amount") > 0).select(
+        "invoice_id", "payment_id", "paid_at", "operator_id", "amount", _block(F.col("invoice_id")).alias("invoice_block"))
+    if positive.isEmpty():
+        return payment_rollup(batch)
+    path = lake.write_version(positive.repartition("invoice_block", F.pmod("payment_id", F.lit(8))), f"{table}/payments", partition_by=["invoice_block"])
+    touched = spark.read.parquet(path).select("invoice_block", "invoice_id").distinct()
+    if touched.count() <= BROADCAST_CHANGES:
+        touched = F.broadcast(touched)
+    return payment_rollup(stored_payments(spark, table).join(touched, ["invoice_block", "invoice_id"], "left_semi"))
+
+
+def _write_batch(changes: DataFrame, table: str) -> None:
+    spark = changes.sparkSession
+    used = [*_numbered_dirs(spark, f"{table}/log", "batch="), *_numbered_dirs(spark, f"{table}/snapshots", "upto=")]
+    number = max(used, default=-1) + 1
+    lake.write_version(changes.withColumn("batch_id", F.lit(number).cast("bigint")), f"{table}/log/batch={number}")
 
 
 def _numbered_dirs(spark: SparkSession, folder: str, prefix: str) -> list[int]:
@@ -69,7 +82,7 @@ def _numbered_dirs(spark: SparkSession, folder: str, prefix: str) -> list[int]:
 
 
 def _batch_versions(spark: SparkSession, table: str, after: int | None) -> list[str]:
-    """The newest complete write of each logged batch (a replayed batch was written again)."""
+    """The complete write of each logged batch."""
     paths = []
     for b in _numbered_dirs(spark, f"{table}/log", "batch="):
         if after is not None and b <= after:
@@ -128,57 +141,34 @@ def compact_upserts(spark: SparkSession, table: str, key: str) -> None:
     lake.write_version(_latest(rows, key), f"{table}/snapshots/upto={upto}")
 
 
-def _check_no_rows_dropped(query) -> None:
-    """Fail loudly if an extract arrived out of extraction order (its rows fell behind the watermark)."""
-    dropped = 0
-    for progress in query.recentProgress:
-        for op in progress.get("stateOperators", []) if isinstance(progress, dict) else progress.stateOperators:
-            value = op.get("numRowsDroppedByWatermark", 0) if isinstance(op, dict) else op.numRowsDroppedByWatermark
-            dropped += int(value or 0)
-    if dropped:
-        raise RuntimeError(
-            f"{dropped} payment rows arrived more than {DEDUP_HORIZON} behind the newest extract and were "
-            "not applied; land extracts in extraction order, or replay them with a new checkpoint")
+def _run_batches(payments: DataFrame, checkpoint: str, apply) -> None:
+    query = (payments.writeStream.option("checkpointLocation", checkpoint)
+             .foreachBatch(lambda batch, _: apply(batch)).trigger(availableNow=True).start())
+    query.awaitTermination()
 
 
 def run_payment_rollup(spark: SparkSession, landing: str, table: str, checkpoint: str,
                        max_files_per_trigger: int | None = None) -> DataFrame:
     """Process every extract now in ``landing`` (resuming from ``checkpoint``); return the table."""
-    rollup = streaming_rollup(payment_stream(spark, landing, max_files_per_trigger))
-    query = (rollup.writeStream.outputMode("update")
-             .option("checkpointLocation", checkpoint)
-             .foreachBatch(lambda df, bid: _write_batch(df, table, bid))
-             .trigger(availableNow=True)
-             .start())
-    query.awaitTermination()
-    _check_no_rows_dropped(query)
-    return read_upserts(spark, table, "invoice_id")
-
-
-INVOICE_BLOCK = 1_000_000  # invoice ids per folder of the stored invoice attributes
-
-_ATTRIBUTE_COLUMNS = ("invoice_id", "customer_id", "issued_on", "status", "cutoff_days")
+    def upsert(batch: DataFrame) -> None:
+        _write_batch(_changed_rollup(batch, table), table)
 
-
-def _block(c):
-    return F.floor(c / F.lit(INVOICE_BLOCK)).cast("bigint")
+    _run_batches(payment_stream(spark, landing, max_files_per_trigger), checkpoint, upsert)
+    return read_upserts(spark, table, "invoice_id")
 
 
-def invoice_attributes(spark: SparkSession, invoices: DataFrame, settings: DataFrame, table: str) -> DataFrame:
-    """Each invoice's customer, issue date, status and cutoff, stored once per upsert table.
+def invoice_attributes(spark: SparkSession, invoices: DataFrame, raw_settings: DataFrame, table: str) -> DataFrame:
+    """Each invoice's customer, issue date, status and cutoff as they are now, stored anew for each run.
 
     The table is partitioned by blocks of invoice ids, so a micro-batch that
-    touches a few invoices reads only their blocks: a small batch's changed
-    invoices are broadcast and Spark prunes the other block folders at run
-    time (dynamic partition pruning).
+    touches a few invoices reads only their blocks (dynamic partition pruning).
+    Accounts with a large share of the invoices are joined apart from the rest.
     """
-    folder = f"{table}/invoice_attributes"
-    stored = lake.latest_version(spark, folder)
-    if stored is None:
-        attrs = invoices.select("invoice_id", "customer_id", "issued_on", "status") \
-            .join(settings, "customer_id", "left").withColumn("invoice_block", _block(F.col("invoice_id")))
-        stored = lake.write_version(attrs.repartition("invoice_block"), folder, partition_by=["invoice_block"])
-    return spark.read.parquet(stored)
+    settings = conform_settings(raw_settings).select("customer_id", "cutoff_days")
+    rows = invoices.select("invoice_id", "customer_id", "issued_on", "status")
+    hot = find_hot_keys(rows.select("customer_id"), "customer_id", hot_share(spark))
+    attributes = join_on_key(rows, settings, "customer_id", "left", hot).withColumn("invoice_block", _block(F.col("invoice_id")))
+    return lake.written(attributes.repartition("invoice_block", F.pmod("invoice_id", F.lit(8))), f"{table}/invoice_attributes", ["invoice_block"])
 
 
 def _classified(rows: DataFrame, policy: Policy) -> DataFrame:
@@ -187,29 +177,13 @@ def _classified(rows: DataFrame, policy: Policy) -> DataFrame:
         F.col("amount_paid").cast("decimal(22,2)"), "period")
 
 
-BROADCAST_CHANGES = 1_000_000  # changed invoices per micro-batch up to which they are broadcast
-
-
-def _period_changes(rollup_changes: DataFrame, attributes: DataFrame, policy: Policy,
-                    changed_rows: int | None = None) -> DataFrame:
-    """Classify the invoices whose rollup changed in one micro-batch.
-
-    When the batch is known to be small (``changed_rows`` at most
-    `BROADCAST_CHANGES`), its rows are broadcast, which also lets Spark skip
-    every invoice block the batch does not touch; a larger batch (a first run
-    over a backlog) takes an ordinary shuffle join.
-    """
-    changed = rollup_changes.withColumn("invoice_block", _block(F.col("invoice_id")))
-    if changed_rows is not None and changed_rows <= BROADCAST_CHANGES:
-        changed = F.broadcast(changed)
-    rows = attributes.join(changed, ["invoice_block", "invoice_id"], "inner")
-    return _classified(rows, policy)
-
-
-def initial_periods(attributes: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
-    """Periods of all invoices before any payment (PENDING or NO_PAYMENT)."""
-    rows = attributes.withColumn("first_paid_at", F.lit(None).cast("timestamp_ntz")) \
-        .withColumn("amount_paid", F.lit(None).cast("decimal(22,2)"))
+def _all_periods(spark: SparkSession, attributes: DataFrame, table: str, policy: Policy) -> DataFrame:
+    """Periods of all invoices from the payments stored so far; without any, PENDING or NO_PAYMENT."""
+    payments = stored_payments(spark, table)
+    if payments is None:
+        rows = attributes.withColumns({"first_paid_at": F.lit(None).cast("timestamp_ntz"), "amount_paid": F.lit(None).cast("decimal(22,2)")})
+    else:
+        rows = attributes.join(payment_rollup(payments), "invoice_id", "left")
     return _classified(rows, policy)
 
 
@@ -218,36 +192,21 @@ def run_period_upsert(spark: SparkSession, invoices: DataFrame, raw_settings: Da
                       policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Keep each invoice's payment period current as payment extracts stream in.
 
-    The first micro-batch seeds every invoice (batch -1 in the log), so
-    invoices without payments are present from the start; each later batch
-    rewrites the invoices whose rollup changed.
+    A run first follows the invoices and settings: it writes every invoice whose
+    row is new or has changed since the last run, so invoices without payments
+    are present from the start.  Each micro-batch then rewrites the invoices that its payments touch.
     """
-    settings = conform_settings(raw_settings).select("customer_id", "cutoff_days")
-    attributes = invoice_attributes(spark, invoices, settings, table)
-    seeded = lake.latest_version(spark, f"{table}/log/batch=-1") is not None
-
-    def upsert(changes: DataFrame, batch_id: int) -> None:
-        nonlocal seeded
-        if not seeded:
-            _write_batch(initial_periods(attributes, policy), table, -1)
-            seeded = True
-        changes = changes.persist()  # counted, then joined: computed once
-        try:
-            count = changes.count()
-            _write_batch(_period_changes(changes, attributes, policy, count), table, batch_id)
-        finally:
-            changes.unpersist()
-
-    rollup = streaming_rollup(payment_stream(spark, landing, max_files_per_trigger))
-    query = (rollup.writeStream.outputMode("update")
-             .option("checkpointLocation", checkpoint)
-             .foreachBatch(upsert)
-             .trigger(availableNow=True)
-             .start())
-    query.awaitTermination()
-    _check_no_rows_dropped(query)
-    if not seeded:
-        _write_batch(initial_periods(attributes, policy), table, -1)
+    attributes = invoice_attributes(spark, invoices, raw_settings, table)
+    rows, known = _all_periods(spark, attributes, table, policy), _current_rows(spark, table)
+    if known is not None:
+        rows = rows.subtract(_latest(known, "invoice_id").select(rows.columns))
+    _write_batch(rows, table)
+
+    def upsert(batch: DataFrame) -> None:
+        changes = _changed_rollup(batch, table).withColumn("invoice_block", _block(F.col("invoice_id")))
+        _write_batch(_classified(attributes.join(changes, ["invoice_block", "invoice_id"]), policy), table)
+
+    _run_batches(payment_stream(spark, landing, max_files_per_trigger), checkpoint, upsert)
     return read_upserts(spark, table, "invoice_id")
 
 

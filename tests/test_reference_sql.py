@@ -3,7 +3,7 @@
 import pytest
 
 from billtide.functions import periods
-from billtide.operators import customers, features, invoices, payments, ranking, reports
+from billtide.operators import customers, features, invoices, payments, ranking, receivables, reports
 from billtide.plans import jobs
 from billtide.sources import conform
 
@@ -51,6 +51,8 @@ def test_period_catalog_is_fixed(spark, sample_dir):
 MORE_CASES = [
     ("customer_period_counts", jobs.customer_period_counts, customers.CUSTOMER_PERIOD_COUNTS_SQL, "customer_id"),
     ("customer_history", jobs.customer_history, customers.CUSTOMER_HISTORY_SQL, "customer_id"),
+    ("receivables_aging", jobs.receivables_aging, receivables.RECEIVABLES_AGING_SQL, "customer_id"),
+    ("reconcile_collections", jobs.reconcile_collections, receivables.RECONCILE_COLLECTIONS_SQL, "invoice_id"),
     ("top_customers", jobs.top_customers, customers.TOP_CUSTOMERS_SQL, "customer_id"),
     ("search_customers", jobs.search_customers, customers.SEARCH_CUSTOMERS_SQL, "customer_id"),
     ("customer_contacts", jobs.customer_contacts, customers.CUSTOMER_CONTACTS_SQL, "customer_id"),

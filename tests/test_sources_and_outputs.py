@@ -185,15 +185,39 @@ def test_copy_replaces_previous_copy(spark, sample_dir):
     assert copied.schema["retired_on"].dataType.simpleString() == "string"
 
 
-def test_out_of_order_extract_is_reported(spark):
+def test_stream_takes_late_extracts_copies_and_replays(spark):
     root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    landing, table, ckpt = (os.path.join(root, x) for x in ("landing", "table", "ckpt"))
+    landing, table = os.path.join(root, "landing"), os.path.join(root, "table")
     utc = dt.timezone.utc
-    _land(spark, [payment(1, 10, TS(2025, 3, 1), extracted_at=dt.datetime(2025, 3, 2, tzinfo=utc))], landing)
-    st.run_payment_rollup(spark, landing, table, ckpt)
-    _land(spark, [payment(2, 10, TS(2025, 1, 1), extracted_at=dt.datetime(2025, 1, 2, tzinfo=utc))], landing)
-    with pytest.raises(RuntimeError):
-        st.run_payment_rollup(spark, landing, table, ckpt)
+    newest = payment(1, 10, TS(2025, 3, 1), extracted_at=dt.datetime(2025, 3, 2, tzinfo=utc))
+    late = payment(2, 10, TS(2025, 1, 1), extracted_at=dt.datetime(2025, 1, 2, tzinfo=utc))
+    schema = make_tables(spark).payments.schema
+    for rows, checkpoint in (([newest], "a"), ([late], "a"), ([newest, late], "a"), ([], "b")):
+        if rows:
+            _land(spark, rows, landing)
+        got = st.run_payment_rollup(spark, landing, table, os.path.join(root, checkpoint), max_files_per_trigger=1)
+    assert got.collect() == payment_rollup(spark.createDataFrame([newest, late], schema)).collect()
+
+
+def test_period_upsert_follows_invoices_and_settings(spark):
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    landing, table, ckpt = (os.path.join(root, x) for x in ("landing", "table", "ckpt"))
+    _land(spark, [payment(1, 10, TS(2025, 1, 20)), payment(2, 12, TS(2025, 1, 20))], landing)
+    before = make_tables(spark, [customer(1)], [setting(1, 1, cutoff=15)],
+                         [invoice(10, 1, D(2025, 1, 1), "PAID"), invoice(11, 1, D(2025, 1, 1), "UNPAID")], [])
+    st.run_period_upsert(spark, before.invoices, before.settings, landing, table, ckpt)
+    now = make_tables(spark, [customer(1)], [setting(1, 1, cutoff=25)],
+                      [invoice(10, 1, D(2025, 1, 1), "PAID"), invoice(11, 1, D(2025, 1, 1), "PAID"), invoice(12, 1, D(2025, 1, 18), "PAID")], [])
+    got = {r["invoice_id"]: r["period"] for r in
+           st.run_period_upsert(spark, now.invoices, now.settings, landing, table, ckpt).collect()}
+    assert got == {10: "ACCEPTABLE", 11: "NO_PAYMENT", 12: "OPTIMAL"}
+
+
+def test_documents_keep_null_keys(spark):
+    t = make_tables(spark, [customer(1, name=None)], [setting(1, 1)], [invoice(1, 1, D(2025, 1, 5))], [])
+    parsed = json.loads(docs.customer_history_documents(t).first()["doc"])
+    assert parsed["name"] is None and parsed["months"][0]["invoices"][0]["days_to_pay"] is None
+    assert json.loads(docs.annual_report_document(t, 2025).first()["doc"])["zone"] is None
 
 
 def test_payment_dedup_ignores_batching_and_order(spark):
