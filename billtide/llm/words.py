@@ -15,7 +15,7 @@ from functools import cache
 import numpy as np
 import pyarrow as pa
 
-CHUNK_BYTES = 1 << 21
+CHUNK_BYTES = 1 << 20
 
 _ODD = 0x9E3779B97F4A7C15 | 1
 _WRAP = (1 << 64) - 1
