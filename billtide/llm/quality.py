@@ -91,8 +91,10 @@ class AttentionModel:
 
     def fit(self, bags: list[np.ndarray], labels: np.ndarray, epochs: int = 12, batch: int = 64, rate: float = 3e-3, decay: float = 1e-4) -> None:
         """Minimise the logistic loss with Adam."""
-        every = np.concatenate(bags)
-        self.mean, self.scale = every.mean(axis=0), every.std(axis=0) + 0.05
+        size = sum(map(len, bags))
+        mean = sum(bag.sum(axis=0, dtype=np.float64) for bag in bags) / size
+        spread = sum(np.square(bag - mean).sum(axis=0) for bag in bags) / size
+        self.mean, self.scale = mean.astype(np.float32), (np.sqrt(spread) + 0.05).astype(np.float32)
         rng, step = np.random.default_rng(1), 0
         moments = {k: (np.zeros_like(v), np.zeros_like(v)) for k, v in self.weights.items()}
         for _ in range(epochs):
@@ -113,7 +115,8 @@ def train(documents: DataFrame, labels: DataFrame, most: int = MAX_TRAINING_DOCU
     """Fit the classifier on at most ``most`` labelled documents, a random choice by id.
 
     Rows without an id or a label are left out.  Without labelled documents the
-    result is None.
+    result is None.  The driver holds the features of the chosen documents once,
+    as half-precision numbers.
     """
     chosen = (labels.select(F.col(doc_id).alias("labelled"), F.col(label).cast("float").alias("label")).dropna()
               .dropDuplicates(["labelled"]).orderBy(F.xxhash64("labelled"), "labelled").limit(most))
@@ -122,16 +125,18 @@ def train(documents: DataFrame, labels: DataFrame, most: int = MAX_TRAINING_DOCU
     def task():
         def encode(batch: pa.RecordBatch) -> list[pa.Array]:
             features, first = passage_features(batch.column(text))
-            return [pa.array([features[a:b].tobytes() for a, b in zip(first[:-1], first[1:])], pa.binary())]
+            half = features.astype(np.float16)
+            return [pa.array([half[a:b].tobytes() for a, b in zip(first[:-1], first[1:])], pa.binary())]
 
         return encode
 
-    rows = add_columns(texts, "passages binary", task, text).select("labelled", "label", "passages").toArrow().sort_by("labelled")
+    rows = add_columns(texts, "passages binary", task, text).select("labelled", "label", "passages").toArrow()
     if not rows.num_rows:
         return None
     width = len(passage_features(pa.array([""]))[0][0])
     model = AttentionModel(width)
-    model.fit([np.frombuffer(p.as_buffer(), np.float32).reshape(-1, width) for p in rows.column("passages")], rows.column("label").to_numpy())
+    passages, order = rows.column("passages"), np.argsort(rows.column("labelled").to_numpy(), kind="stable")
+    model.fit([np.frombuffer(passages[i].as_buffer(), np.float16).reshape(-1, width) for i in order.tolist()], rows.column("label").to_numpy()[order])
     return model
 
 
