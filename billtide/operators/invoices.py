@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from billtide.config import DEFAULT_POLICY, Policy
 from billtide.functions.periods import CRITICAL, PENDING, days_to_pay, payment_period, period_catalog
 from billtide.operators.joins import hot_customers, join_on_key
-from billtide.operators.payments import ROLLUP_CTE, rollup_of
+from billtide.operators.payments import ROLLUP_CTE, payment_rollup
 from billtide.sources.conform import CURRENT_SETTINGS_CTE, current_settings
 from billtide.sources.tables import BillingTables
 
@@ -61,7 +61,7 @@ def classify(facts: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
 
 FACT_COLUMNS = ("invoice_id", "customer_id", "issued_on", "status", "total", "customer_status",
                 "has_settings", "cutoff_days", "zone", "first_paid_at", "first_paid_on", "days_to_pay",
-                "cutoff_date", "amount_paid", "operator_id", "period", "paid_on")
+                "cutoff_date", "amount_paid", "operator_id", "first_operator_id", "period", "paid_on")
 
 
 def customer_attributes(tables: BillingTables) -> DataFrame:
@@ -81,11 +81,12 @@ def build_classified_invoices(tables: BillingTables, policy: Policy = DEFAULT_PO
     """
     inv = tables.invoices.select("invoice_id", "customer_id", "issued_on", "status", "total", "paid_on")
     with_dim = join_on_key(inv, customer_attributes(tables), "customer_id", "left", hot_customers(tables))
-    with_pay = with_dim.join(rollup_of(tables), "invoice_id", "left")
+    with_pay = with_dim.join(payment_rollup(tables.payments, first_operator=True), "invoice_id", "left")
     return classify(with_pay, policy).select(
         *FACT_COLUMNS[:6], F.coalesce(F.col("has_settings"), F.lit(False)).alias("has_settings"),
         *FACT_COLUMNS[7:11], F.col("days_to_pay").cast("int").alias("days_to_pay"), "cutoff_date",
-        F.col("amount_paid").cast("decimal(22,2)").alias("amount_paid"), "operator_id", "period", "paid_on")
+        F.col("amount_paid").cast("decimal(22,2)").alias("amount_paid"), "operator_id",
+        "first_operator_id", "period", "paid_on")
 
 
 def classified_invoices(tables: BillingTables, policy: Policy = DEFAULT_POLICY) -> DataFrame:

@@ -22,8 +22,13 @@ from billtide.sources.tables import BillingTables
 ROLLUP_COLUMNS = ("invoice_id", "first_paid_at", "amount_paid", "operator_id")
 
 
-def payment_rollup(payments: DataFrame) -> DataFrame:
-    """One row per invoice with at least one positive payment."""
+def payment_rollup(payments: DataFrame, first_operator: bool = False) -> DataFrame:
+    """One row per invoice with at least one positive payment.
+
+    ``first_operator`` adds ``first_operator_id``, who took the earliest payment
+    (of payments at the same time, the one with the lowest payment_id).
+    """
+    earliest = F.min(F.struct("paid_at", "payment_id", "operator_id")).getField("operator_id")
     positive = (payments
                 .filter(F.col("amount") > 0)
                 .select("invoice_id", "payment_id", "paid_at", "operator_id", "amount"))
@@ -32,7 +37,8 @@ def payment_rollup(payments: DataFrame) -> DataFrame:
             .groupBy("invoice_id")
             .agg(F.min("paid_at").alias("first_paid_at"),
                  F.sum("amount").alias("amount_paid"),
-                 F.min("operator_id").alias("operator_id")))
+                 F.min("operator_id").alias("operator_id"),
+                 *([earliest.alias("first_operator_id")] if first_operator else [])))
 
 
 def rollup_of(tables: BillingTables) -> DataFrame:

@@ -8,8 +8,9 @@ all five periods, zero-filled.  The plan is the same for each grouping:
    period -- partial aggregation runs before the shuffle, so a hot customer or
    a busy month never lands in one task;
 2. the wide row is turned into five period rows with ``inline`` (no join);
-3. when the key range must be complete (every zone, every month between the
-   first and last), the small key list is left-joined to the aggregate.
+3. when the keys must be complete, missing ones are added to the aggregate: zones
+   and operators by a join with their small tables, months and years from the
+   first and last aggregated rows.
 
 No window, cross join or per-group collection touches invoice-sized data.
 """
@@ -119,6 +120,37 @@ def payment_behavior_by_zone(tables: BillingTables, start: dt.date, end: dt.date
     return period_rows(full, ["zone"]).select("zone", *behavior_columns("zone_total"))
 
 
+def payment_behavior_by_operator(tables: BillingTables, operators: DataFrame, start: dt.date, end: dt.date,
+                                 zone: int | None = None, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """The payment behaviour report of every operator that took an invoice's first payment.
+
+    Every row of ``operators`` has its group, inactive ones too, and so have
+    unknown operator ids.  The NULL group holds invoices without a payment or
+    without a known taker of the first one.
+    """
+    facts = active_facts(tables, (start, end), zone, policy)
+    profile = period_profile(facts, [F.col("first_operator_id").alias("_taker")])
+    names = operators.select("operator_id", F.col("name").alias("operator_name"))
+    nobody = tables.spark.range(1).select(F.lit(None).cast("long").alias("operator_id"), F.lit(None).cast("string").alias("operator_name"))
+    full = names.unionByName(nobody).join(profile, F.col("operator_id").eqNullSafe(F.col("_taker")), "full_outer") \
+        .withColumn("operator_id", F.coalesce("operator_id", "_taker"))
+    keys = ["operator_id", "operator_name"]
+    return period_rows(full, keys).select(*keys, *behavior_columns("operator_total"))
+
+
+def _without_gaps(profile: DataFrame, key: str, step: Column | None = None) -> DataFrame:
+    """Add rows, NULL but for ``key``, for missing keys between the first and the last.
+
+    ``profile`` has one row per month or year, so all its rows fit in one; a
+    join with the list of keys would compute it twice.
+    """
+    values = F.struct(*[c for c in profile.columns if c != key])
+    known = profile.agg(F.min(key).alias("lo"), F.max(key).alias("hi"),
+                        F.map_from_entries(F.collect_list(F.struct(F.col(key), values))).alias("known"))
+    return known.filter(F.col("lo").isNotNull()).select("known", F.explode(F.sequence("lo", "hi", step)).alias(key)) \
+        .select(key, F.col("known")[F.col(key)].alias("_row")).select(key, "_row.*")
+
+
 def _month_key(c: Column) -> Column:
     return F.date_format(c, "yyyy-MM")
 
@@ -128,10 +160,7 @@ def payment_behavior_by_month(tables: BillingTables, policy: Policy = DEFAULT_PO
     facts = active_facts(tables, None, None, policy) \
         .withColumn("month_start", F.trunc(F.col("issued_on"), "month"))
     profile = period_profile(facts, ["month_start"])
-    months = profile.agg(F.min("month_start").alias("lo"), F.max("month_start").alias("hi")) \
-        .filter(F.col("lo").isNotNull()) \
-        .select(F.explode(F.sequence("lo", "hi", F.expr("interval 1 month"))).alias("month_start"))
-    full = months.join(profile, "month_start", "left")
+    full = _without_gaps(profile, "month_start", F.expr("interval 1 month"))
     return period_rows(full, ["month_start"]).select(
         _month_key(F.col("month_start")).alias("month"), *behavior_columns("month_total"))
 
@@ -170,11 +199,7 @@ def annual_summary_all_years(tables: BillingTables, policy: Policy = DEFAULT_POL
     """The annual summary of every year from the first to the last, gaps zero-filled."""
     facts = active_facts(tables, None, None, policy).withColumn("year", F.year("issued_on"))
     profile = period_profile(facts, ["year"])
-    years = profile.agg(F.min("year").alias("lo"), F.max("year").alias("hi")) \
-        .filter(F.col("lo").isNotNull()) \
-        .select(F.explode(F.sequence("lo", "hi")).alias("year"))
-    full = years.join(profile, "year", "left")
-    rows = period_rows(full, ["year"])
+    rows = period_rows(_without_gaps(profile, "year"), ["year"])
     return rows.select(
         F.col("year").cast("int").alias("year"), "period", "invoice_count",
         F.col("group_total").alias("year_total"),
@@ -236,6 +261,15 @@ PAYMENT_BEHAVIOR_BY_MONTH_SQL = _behavior_sql(
 ).replace("sel AS (SELECT * FROM active_facts WHERE true)",
           "sel AS (SELECT *, strftime(issued_on, '%Y-%m') AS month FROM active_facts)")
 
+PAYMENT_BEHAVIOR_BY_OPERATOR_SQL = _behavior_sql(
+    "true", "operator_id", "SELECT operator_id FROM operators UNION SELECT operator_id FROM sel UNION SELECT NULL",
+    "operator_total", "(SELECT o.name FROM operators o WHERE o.operator_id = g.operator_id) AS operator_name, "
+).replace("sel AS (SELECT * FROM active_facts WHERE true)", """sel AS (
+  SELECT f.* REPLACE (p.taker AS operator_id) FROM active_facts f
+  LEFT JOIN (SELECT DISTINCT ON (invoice_id) invoice_id, operator_id AS taker FROM payments WHERE amount > 0
+             ORDER BY invoice_id, paid_at, payment_id) p ON p.invoice_id = f.invoice_id
+  WHERE issued_on >= DATE '2024-10-01' AND issued_on < DATE '2024-11-01')""")
+
 ANNUAL_MONTHS_SQL = f"""WITH {ACTIVE_FACTS_CTE},
 sel AS (SELECT *, strftime(issued_on, '%Y-%m') AS month FROM active_facts
         WHERE issued_on >= DATE '2024-01-01' AND issued_on < DATE '2025-01-01'),

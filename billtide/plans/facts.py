@@ -21,7 +21,7 @@ from billtide.operators.invoices import build_classified_invoices
 from billtide.sources import lake
 from billtide.sources.tables import BillingTables, load_billing
 
-FACTS_LAYOUT = 2  # bumped whenever the stored columns change
+FACTS_LAYOUT = 3  # bumped whenever the stored columns change
 
 FACTS_SCHEMA = T.StructType([
     T.StructField("invoice_id", T.LongType()),
@@ -39,6 +39,7 @@ FACTS_SCHEMA = T.StructType([
     T.StructField("cutoff_date", T.DateType()),
     T.StructField("amount_paid", T.DecimalType(22, 2)),
     T.StructField("operator_id", T.LongType()),
+    T.StructField("first_operator_id", T.LongType()),
     T.StructField("period", T.StringType()),
     T.StructField("paid_on", T.DateType()),
     T.StructField("issue_month", T.StringType()),

@@ -21,6 +21,7 @@ from billtide.config import DEFAULT_POLICY, as_date, dataset_dir
 from billtide.operators import churn as ch
 from billtide.operators import customers as cu
 from billtide.operators import features as fe
+from billtide.operators import forecast as fc
 from billtide.operators import invoices as inv
 from billtide.operators import ranking as rk
 from billtide.operators import receivables as rc
@@ -28,6 +29,7 @@ from billtide.operators import reports as rp
 from billtide.operators import sampling as sm
 from billtide.operators.payments import rollup_of
 from billtide.plans import documents as docs
+from billtide.plans import forecast as fp
 from billtide.plans import model as ml
 from billtide.plans.facts import load_with_facts
 from billtide.plans.registry import ModelRegistry
@@ -36,7 +38,7 @@ from billtide.plans.registry import model_runs as _model_runs
 from billtide.sources import conform as cf
 from billtide.sources import lake
 from billtide.sources.copy import copy_billing, extract_reader
-from billtide.sources.tables import BillingTables, load_billing
+from billtide.sources.tables import BillingTables, load_billing, read_table
 
 DEFAULT_START = dt.date(2024, 10, 1)
 DEFAULT_END = dt.date(2024, 11, 1)
@@ -119,6 +121,13 @@ def payment_behavior_by_zone(spark: SparkSession, path: str, start=DEFAULT_START
                                        as_date(end, DEFAULT_END))
 
 
+def payment_behavior_by_operator(spark: SparkSession, path: str, start=DEFAULT_START, end=DEFAULT_END,
+                                 zone: int | None = None) -> DataFrame:
+    """The payment behaviour report per operator that took the first payment, to compare collection channels."""
+    return rp.payment_behavior_by_operator(load_with_facts(spark, path), read_table(spark, path, "operators"),
+                                           as_date(start, DEFAULT_START), as_date(end, DEFAULT_END), zone)
+
+
 def payment_behavior_by_month(spark: SparkSession, path: str) -> DataFrame:
     """The payment behaviour report for every issue month, first to last, gaps zero-filled."""
     return rp.payment_behavior_by_month(load_with_facts(spark, path))
@@ -415,8 +424,7 @@ def at_risk_customers(spark: SparkSession, path: str, min_pct: float = 50.0, lim
     t = load_with_facts(spark, path)
     registry = registry_of(spark, path)
     name = model_name or registry.latest_name()
-    scored = ml.predict_churn(t, registry, name, fe.SCORING)
-    rows = ch.at_risk_customers(scored, fe.churn_features(t, fe.SCORING), t.customers, min_pct, limit, exact=True)
+    rows = ch.at_risk_customers(ml.score_customers(t, registry, name), t.customers, min_pct, limit, exact=True)
     out = f"{dataset_dir(spark, path)}/churn/at_risk/model={name}/min_pct={float(min_pct)}/limit={limit or 'all'}"
     return _written(rows, out).orderBy("exact_pct", "customer_id", ascending=[False, True]).drop("exact_pct")
 
@@ -424,9 +432,25 @@ def at_risk_customers(spark: SparkSession, path: str, min_pct: float = 50.0, lim
 def explain_churn(spark: SparkSession, path: str, ids=None, model_name: str | None = None) -> DataFrame:
     """Per customer churn percentage, tier, risk factors, action and key figures."""
     t = load_with_facts(spark, path)
-    registry = registry_of(spark, path)
-    scored = ml.predict_churn(t, registry, model_name, fe.ANY_CUSTOMER, ids)
-    return ch.explain_churn(scored, fe.churn_features(t, fe.ANY_CUSTOMER, ids), t.customers)
+    return ch.explain_churn(ml.score_customers(t, registry_of(spark, path), model_name, fe.ANY_CUSTOMER, ids), t.customers)
+
+
+def churn_score_history(spark: SparkSession, path: str, as_of=None, model_name: str | None = None,
+                        run_id: str | None = None) -> DataFrame:
+    """Score active customers, keep the scores, and return those of all runs so far."""
+    return ml.add_to_history(load_with_facts(spark, path), registry_of(spark, path),
+                             f"{dataset_dir(spark, path)}/churn/score_history", _cohort(fe.SCORING, as_of), model_name, run_id)
+
+
+def churn_forecast_samples(spark: SparkSession, path: str, horizon: int = fc.HORIZON_DAYS) -> DataFrame:
+    """Each customer's payment record at every month's start, and whether service was lost soon after."""
+    return fc.forecast_samples(load_billing(spark, path), horizon=int(horizon))
+
+
+def churn_backtest(spark: SparkSession, path: str, test_snapshot=fc.LAST_SNAPSHOT, horizon: int = fc.HORIZON_DAYS) -> DataFrame:
+    """Forecast customer loss at a past snapshot from earlier ones, beside what then happened."""
+    return fp.backtest(fc.forecast_samples(load_billing(spark, path), horizon=int(horizon)),
+                       as_date(test_snapshot, fc.LAST_SNAPSHOT), int(horizon), f"{dataset_dir(spark, path)}/churn/backtest")
 
 
 # --- receivables --------------------------------------------------------------

@@ -260,15 +260,38 @@ def train_churn(tables: BillingTables, registry: ModelRegistry, as_of: dt.date |
     return spark.createDataFrame([row], schema)
 
 
+def score_customers(tables: BillingTables, registry: ModelRegistry, model_name: str | None = None,
+                    cohort: fe.Cohort = fe.SCORING, ids=None) -> DataFrame:
+    """The churn features of a cohort's customers with their probability, churn_pct and prediction."""
+    _, model = registry.load(model_name)
+    return score(model, fe.churn_features(tables, cohort, ids))
+
+
 def predict_churn(tables: BillingTables, registry: ModelRegistry, model_name: str | None = None,
                   cohort: fe.Cohort = fe.SCORING, ids=None) -> DataFrame:
     """Probability, churn_pct and prediction per customer of the scoring cohort."""
-    _, model = registry.load(model_name)
-    rows = fe.churn_features(tables, cohort, ids)
-    return score(model, rows).select(
+    return score_customers(tables, registry, model_name, cohort, ids).select(
         "customer_id", "probability", "churn_pct", F.col("prediction").cast("int"))
 
 
+def add_to_history(tables: BillingTables, registry: ModelRegistry, table: str, cohort: fe.Cohort = fe.SCORING,
+                   model_name: str | None = None, run_id: str | None = None) -> DataFrame:
+    """Score a cohort, keep the scores under ``table``, and return the scores of all runs.
+
+    Every run has a folder of its own there.  A repeated ``run_id`` adds a newer
+    version to its folder, which replaces that run's scores once it is complete.
+    """
+    spark, run_id = tables.spark, run_id or lake.run_id()
+    name = model_name or registry.latest_name()
+    scored = score_customers(tables, registry, name, cohort)
+    saved_at = registry.runs().filter(F.col("model_name") == F.lit(name)).first()["saved_at"].astimezone(dt.timezone.utc)
+    rows = scored.select(
+        F.lit(run_id).alias("run_id"), "customer_id", F.lit(name).alias("model_name"), F.lit(saved_at).alias("model_saved_at"),
+        F.lit(cohort.as_of).alias("as_of"), F.lit(dt.datetime.now(dt.timezone.utc)).alias("scored_at"), "churn_pct")
+    lake.write_version(rows, f"{table}/run={hashlib.sha1(run_id.encode('utf-8')).hexdigest()}")
+    return spark.read.schema(rows.schema).parquet(*lake.latest_of_each(spark, table))
+
+
 def feature_importance(registry: ModelRegistry, model_name: str | None = None) -> DataFrame:
     """Importance of each of the 40 features, ranked (ties by vector position)."""
     _, model = registry.load(model_name)

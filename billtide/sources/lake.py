@@ -53,6 +53,13 @@ def latest_version(spark: SparkSession, table: str) -> str | None:
     return versions[-1] if versions else None
 
 
+def latest_of_each(spark: SparkSession, folder: str) -> list[str]:
+    """The newest complete version of every table that lies in ``folder``."""
+    root, fs = _fs(spark, folder)
+    tables = sorted(status.getPath().getName() for status in fs.listStatus(root) if status.isDirectory())
+    return [path for path in (latest_version(spark, f"{folder}/{name}") for name in tables) if path]
+
+
 def write_version(df: DataFrame, table: str, partition_by: list[str] | None = None, fmt: str = "parquet") -> str:
     """Write ``df`` as a new version of ``table``; return the version folder."""
     path = f"{table}/{VERSION_PREFIX}{run_id()}"

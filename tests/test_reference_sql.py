@@ -3,7 +3,7 @@
 import pytest
 
 from billtide.functions import periods
-from billtide.operators import customers, features, invoices, payments, ranking, receivables, reports
+from billtide.operators import customers, features, forecast, invoices, payments, ranking, receivables, reports
 from billtide.plans import jobs
 from billtide.sources import conform
 
@@ -22,6 +22,8 @@ CASES = [
      ["zone", "period"]),
     ("payment_behavior_by_month", jobs.payment_behavior_by_month, reports.PAYMENT_BEHAVIOR_BY_MONTH_SQL,
      ["month", "period"]),
+    ("payment_behavior_by_operator", jobs.payment_behavior_by_operator, reports.PAYMENT_BEHAVIOR_BY_OPERATOR_SQL,
+     ["operator_id", "period"]),
     ("annual_months", jobs.annual_months, reports.ANNUAL_MONTHS_SQL, ["month", "period"]),
     ("annual_summary", jobs.annual_summary, reports.ANNUAL_SUMMARY_SQL, "period"),
     ("annual_summary_all_years", jobs.annual_summary_all_years, reports.ANNUAL_SUMMARY_ALL_YEARS_SQL,
@@ -51,6 +53,7 @@ def test_period_catalog_is_fixed(spark, sample_dir):
 MORE_CASES = [
     ("customer_period_counts", jobs.customer_period_counts, customers.CUSTOMER_PERIOD_COUNTS_SQL, "customer_id"),
     ("customer_history", jobs.customer_history, customers.CUSTOMER_HISTORY_SQL, "customer_id"),
+    ("churn_forecast_samples", jobs.churn_forecast_samples, forecast.FORECAST_SAMPLES_SQL, ["snapshot", "customer_id"]),
     ("receivables_aging", jobs.receivables_aging, receivables.RECEIVABLES_AGING_SQL, "customer_id"),
     ("reconcile_collections", jobs.reconcile_collections, receivables.RECONCILE_COLLECTIONS_SQL, "invoice_id"),
     ("top_customers", jobs.top_customers, customers.TOP_CUSTOMERS_SQL, "customer_id"),
