@@ -4,9 +4,16 @@ Each stage takes the documents that the one before has kept, and each but the
 last returns documents with the same columns.  ``run`` writes every stage's
 result as Parquet and continues from the files, so a lost executor never
 repeats an earlier stage.
+
+Documents have ``doc_id`` and ``text``, and any other columns, which stay as
+they are whatever their names; ``n_chars`` follows a changed text.  A null or
+empty text is judged, kept and packed like any other.  Rows without an id are
+never taken for copies of other documents, and rows that share one stay or go
+together.  Empty tables give empty results, and without labels every document
+counts as good.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from billtide.llm import packing, quality
@@ -16,18 +23,33 @@ from billtide.llm.line_dedup import delete_repeated_lines
 from billtide.llm.tasks import read_table, shared_folder
 
 
+OTHERS = "other columns"
+
+
+def _packed(docs: DataFrame) -> DataFrame:
+    """``doc_id`` and ``text``, with the rest in one column, out of the way of the columns that operators add."""
+    return docs.select("doc_id", "text", F.struct(*[c for c in docs.columns if c != "text"]).alias(OTHERS))
+
+
+def _columns(docs: DataFrame, **changed: Column) -> list[Column]:
+    """The columns of ``docs`` from rows that ``_packed`` made, with new values for those ``changed``."""
+    changed = {"text": F.col("text")} | changed
+    return [changed.get(c, F.col(OTHERS)[c]).alias(c) for c in docs.columns]
+
+
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leave out documents that the quality classifier rejects."""
     model = quality.train(docs, read_table(spark, sf_dir, "labels"))
-    return quality.score_documents(docs, model).where(F.col("score") >= quality.KEEP_FROM).select(docs.columns)
+    return quality.score_documents(_packed(docs), model).where(F.col("score") >= quality.KEEP_FROM).select(_columns(docs))
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Delete later copies of repeated line runs, and documents of which nothing else was left."""
-    left = delete_repeated_lines(docs)
-    emptied = (F.col("n_removed") > 0) & (F.trim("text") == "")
-    length = F.when(F.col("n_removed") > 0, F.length("text")).otherwise(F.col("n_chars"))
-    return left.where(~F.coalesce(emptied, F.lit(False))).withColumn("n_chars", length.cast("long")).select(docs.columns)
+    left = delete_repeated_lines(_packed(docs)).where("n_removed = 0 or trim(text) != ''")
+    if "n_chars" not in docs.columns:
+        return left.select(_columns(docs))
+    length = F.when(F.col("n_removed") > 0, F.length("text")).otherwise(F.col(OTHERS)["n_chars"])
+    return left.select(_columns(docs, n_chars=length.cast(docs.schema["n_chars"].dataType)))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -38,8 +60,8 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leave out documents that hold a passage of a benchmark item."""
-    found = find_passages(docs, read_table(spark, sf_dir, "benchmark"))
-    return found.where(F.size("hits") == 0).select(docs.columns)
+    found = find_passages(_packed(docs), read_table(spark, sf_dir, "benchmark"))
+    return found.where(F.size("hits") == 0).select(_columns(docs))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
