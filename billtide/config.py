@@ -3,14 +3,15 @@
 `Policy` holds the day limits, weights and thresholds that define payment
 periods, scores and tiers; the defaults are the billing team's rules.  The
 storage helpers resolve where jobs write their tables: a lake folder named by
-the session (``spark.billtide.lake.dir``) or, failing that, a folder inside the
-cluster's shared checkpoint directory.
+the session (``spark.billtide.lake.dir``) or, failing that, a folder in the
+table warehouse that the session names.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import hashlib
+import os
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
@@ -50,16 +51,17 @@ def lake_root(spark: SparkSession) -> str:
     """Folder under which jobs write their tables.
 
     ``spark.billtide.lake.dir`` wins when set; otherwise a ``billtide`` folder in
-    the cluster's shared checkpoint directory (``spark.checkpoint.dir``), and
-    failing that in the session's table warehouse (``spark.sql.warehouse.dir``).
+    the table warehouse (``spark.sql.warehouse.dir``).  A session that names no
+    warehouse has Spark's default in the working folder, which executors
+    elsewhere can't see; then the shared checkpoint folder is used if there is one.
     """
     lake = spark.conf.get(LAKE_CONF, None)
     if lake:
         return lake.rstrip("/")
-    ckpt = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if ckpt:
-        return ckpt.rstrip("/") + "/billtide"
-    return spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/billtide"
+    warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+    if warehouse.endswith(os.path.join(os.getcwd(), "spark-warehouse")):
+        warehouse = (spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir() or warehouse).rstrip("/")
+    return f"{warehouse}/billtide"
 
 
 def dataset_dir(spark: SparkSession, source: str) -> str:

@@ -12,6 +12,7 @@ values; every job accepts them as keyword arguments.
 from __future__ import annotations
 
 import datetime as dt
+import re
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -53,8 +54,13 @@ def _written(df: DataFrame, table: str) -> DataFrame:
 # --- loading and conforming -------------------------------------------------
 
 def read_billing(spark: SparkSession, path: str) -> DataFrame:
-    """Copy the four raw billing tables of the load into the lake, unchanged; row counts."""
-    return copy_billing(spark, extract_reader(spark, path), f"{dataset_dir(spark, path)}/raw")
+    """Copy the four raw billing tables of the load into the lake, unchanged; row counts.
+
+    The copies are the tables of a catalog database named after the load's lake folder.
+    """
+    folder = dataset_dir(spark, path)
+    database = re.sub(r"\W", "_", f"raw_{folder.rsplit('/', 1)[-1]}").lower()
+    return copy_billing(spark, extract_reader(spark, path), f"{folder}/raw", database)
 
 
 def conform_settings(spark: SparkSession, path: str) -> DataFrame:

@@ -49,17 +49,19 @@ def extract_reader(spark: SparkSession, folder: str) -> Callable[[str], DataFram
     return lambda table: read_table(spark, folder, table)
 
 
-def copy_billing(spark: SparkSession, read: Callable[[str], DataFrame], lake: str,
+def copy_billing(spark: SparkSession, read: Callable[[str], DataFrame], lake: str, database: str,
                  tables: tuple[str, ...] = BILLING_TABLES) -> DataFrame:
     """Copy each table in full as a new version of ``<lake>/<table>``; one row per table with its count.
 
-    Readers take each table's newest complete version, so a rerun replaces
-    the previous copy rather than adding to it.  The count is taken from the
-    written copy, so it is the number of rows that landed.
+    The catalog table ``<database>.<table>`` always holds the newest copy alone,
+    so a rerun replaces the previous copy rather than adding to it.  The count is
+    taken from the written copy, so it is the number of rows that landed.
     """
     counts = []
     for table in tables:
-        written = versions.written(read(table), f"{lake}/{table}")
+        path = versions.write_version(read(table), f"{lake}/{table}")
+        versions.publish(spark, database, table, path)
+        written = spark.read.parquet(path)
         counts.append(written.agg(F.count(F.lit(1)).alias("row_count"))
                       .select(F.lit(table).alias("table_name"), F.col("row_count").cast("bigint")))
     out = counts[0]

@@ -5,6 +5,7 @@ Jobs never overwrite or delete what an earlier run wrote.  Each write goes to
 newest complete version -- one whose ``_SUCCESS`` marker exists, so a write
 cut short by a lost executor or driver is simply ignored.  Replacing a table
 is writing a new version; old versions stay until retention removes them.
+`publish` gives the newest version a lasting name in the catalog.
 """
 
 from __future__ import annotations
@@ -83,3 +84,16 @@ def written(df: DataFrame, table: str, partition_by: list[str] | None = None) ->
     """Write ``df`` as a new version of ``table`` and return that version read back."""
     path = write_version(df, table, partition_by)
     return df.sparkSession.read.parquet(path)
+
+
+def publish(spark: SparkSession, database: str, table: str, path: str) -> None:
+    """Let the catalog table ``database.table`` hold the rows under ``path`` from now on.
+
+    A new database keeps its folder beside the tables.  Queries that already
+    read the table finish on the version they began with.
+    """
+    name, home = f"`{database}`.`{table}`", path.rsplit("/", 2)[0]
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{home}'")
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} USING parquet LOCATION '{path}'")
+    spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
+    spark.catalog.refreshTable(name)

@@ -178,10 +178,11 @@ def test_period_upsert_seeds_every_invoice(spark):
 def test_copy_replaces_previous_copy(spark, sample_dir):
     lake = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     from billtide.sources.copy import extract_reader
-    first = {r["table_name"]: r["row_count"] for r in copy_billing(spark, extract_reader(spark, sample_dir), lake).collect()}
-    again = {r["table_name"]: r["row_count"] for r in copy_billing(spark, extract_reader(spark, sample_dir), lake).collect()}
+    first, again = ({r["table_name"]: r["row_count"] for r in copy_billing(spark, extract_reader(spark, sample_dir), lake, "copied").collect()}
+                    for _ in range(2))
     assert first == again and set(first) == {"customers", "customer_settings", "invoices", "payments"}
-    copied = spark.read.parquet(f"{lake}/customer_settings")
+    assert {name: spark.table(f"copied.{name}").count() for name in again} == again
+    copied = spark.table("copied.customer_settings")
     assert copied.schema["retired_on"].dataType.simpleString() == "string"
 
 
