@@ -5,25 +5,42 @@ by their first 1, 2, 4, ... lines: two names of k lines give the name of 2k.
 Suffixes with one name lie together in the suffix array, in an interval whose
 longest common prefix has at least that many lines.  Doubling stops at the
 shortest run worth deleting, since a longer repeated run is a chain of such
-intervals, and deeper names would delete no other line.  The earliest suffix of
-an interval stays and the run is deleted from the others.
+intervals, and deeper names would delete no other line.  A passage can also fill a
+single line, so a line of many words is worth deleting whatever its neighbours
+are.  The earliest suffix of an interval stays and the run is deleted from the
+others.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from billtide.llm.tasks import read_table
 
 MIN_LINES = 2
+MIN_WORDS = 50
+# So many bytes count as a word where no spaces part the words, as in Chinese or Thai.
+WORD_BYTES = 9
 
 
-def _suffixes(documents: DataFrame, min_lines: int, text: str) -> DataFrame:
-    """``suffixes``: position and name of each non-blank line that begins a run of ``min_lines`` such lines."""
+def _is_long(line: Column, min_words: int) -> Column:
+    """Whether a line has at least ``min_words`` words."""
+    spaced = F.replace(line, F.lit("\t"), F.lit(" "))
+    letters = F.octet_length(F.replace(spaced, F.lit(" "), F.lit("")))
+    words = F.size(F.array_remove(F.split(spaced, " "), ""))
+    return (letters >= min_words * WORD_BYTES) | ((F.octet_length(line) - letters >= min_words - 1) & (words >= min_words))
+
+
+def _suffixes(documents: DataFrame, min_lines: int, min_words: int, text: str) -> DataFrame:
+    """``suffixes``: position and name of each non-blank line that begins a run of ``min_lines`` such lines, and of each long line."""
     lines = F.transform(F.split(text, "\n"), lambda line, at: F.struct(
-        at.alias("at"), at.alias("last"), F.xxhash64(F.trim(line, F.lit(" \t\r"))).alias("name")))
+        at.alias("at"), at.alias("last"), F.xxhash64(F.trim(line, F.lit(" \t\r"))).alias("name"),
+        _is_long(line, min_words).alias("long")))
     named = documents.withColumn("suffixes", F.filter(lines, lambda x: x["name"] != F.xxhash64(F.lit(""))))
+    plain = lambda x: F.struct(x["at"], x["last"], x["name"])
+    named = named.withColumns({"long lines": F.transform(F.filter("suffixes", lambda x: x["long"]), plain),
+                               "suffixes": F.transform("suffixes", plain)})
     depth = 1
     while depth < min_lines:
         step = min(depth, min_lines - depth)
@@ -33,12 +50,14 @@ def _suffixes(documents: DataFrame, min_lines: int, text: str) -> DataFrame:
                 a["at"].alias("at"), b["last"].alias("last"), F.xxhash64(a["name"], b["name"]).alias("name"))),
             lambda x: x["last"].isNotNull()))
         depth += step
-    return named
+    return named if min_lines == 1 else named.withColumn("suffixes", F.concat("suffixes", "long lines"))
 
 
-def delete_repeated_lines(documents: DataFrame, min_lines: int = MIN_LINES, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+def delete_repeated_lines(documents: DataFrame, min_lines: int = MIN_LINES, doc_id: str = "doc_id", text: str = "text",
+                          min_words: int = MIN_WORDS) -> DataFrame:
     """Documents without later copies of runs of at least ``min_lines`` lines, and ``n_removed``, the lines deleted from each.
 
+    A single line of at least ``min_words`` words is also a run.
     Blank lines take no part in runs, and go only from inside a deleted one; lines that differ only in white
     space at their ends are equal.  Earlier means a smaller ``doc_id`` (null first), then an earlier line, so
     the first copy of every line always stays.  Null and empty texts stay as they
@@ -46,8 +65,8 @@ def delete_repeated_lines(documents: DataFrame, min_lines: int = MIN_LINES, doc_
     kept; one named ``n_removed`` is replaced.
     """
     key = F.xxhash64(doc_id, text)
-    suffixes = (_suffixes(documents.select(F.col(doc_id).alias("owner"), text), min_lines, text)
-                .select("owner", F.xxhash64("owner", text).alias("row key"), F.inline("suffixes")))
+    suffixes = (_suffixes(documents.select(F.col(doc_id).alias("owner"), text), min_lines, min_words, text)
+                .select("owner", F.xxhash64("owner", text).alias("row key"), F.inline_outer("suffixes")).where("name is not null"))
     place = F.struct("owner", "row key", "at")
     first = (suffixes.groupBy("name").agg(F.min(place).alias("first"), F.max(place).alias("latest"))
              .where(~F.col("first").eqNullSafe(F.col("latest"))).select("name", "first"))

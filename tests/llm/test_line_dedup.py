@@ -26,5 +26,15 @@ def test_matches_a_plain_scan(spark, size):
     assert sorted((str(r["doc_id"]), str(r["text"])) for r in got) == sorted((str(k), str(want[k, t])) for k, t in rows)
 
 
+def test_a_long_line_is_a_run_by_itself(spark, make_text):
+    long, short, unspaced = make_text(50), make_text(49), "".join(chr(0x4E00 + i) for i in range(150))
+    gaps = "a" + " " * 200 + "b"
+    rows = [(1, f"a\n{long}\nb"), (2, f"c\n {long}\nd"), (3, long), (4, f"e\n{short}\nf"), (5, f"g\n{short}\nh"),
+            (6, f"i\n{unspaced}\nj"), (7, f"k\n{unspaced}\nl"), (8, f"m\n{gaps}\nn"), (9, f"o\n{gaps}\np")]
+    got = delete_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r["doc_id"]: (r["text"], r["n_removed"]) for r in got} == {k: (t, 0) for k, t in rows} | {
+        2: ("c\nd", 1), 3: ("", 1), 7: ("k\nl", 1)}
+
+
 def test_empty_table(spark):
     assert delete_repeated_lines(spark.createDataFrame([], "doc_id long, text string")).count() == 0
