@@ -2,9 +2,9 @@
 
 For each language, counts of three-byte sequences over all labelled documents give
 the likelihood of short stretches of text.  A document is a mixture: EM estimates which share of
-it each language has.  Sets of one, two and three languages compete by penalised
-likelihood, so that a second language counts only if it explains enough of the
-text.
+it each language has.  Sets of one, two, and up to all languages compete by
+penalised likelihood, so that a further language counts only if it explains enough
+of the text.
 """
 
 from __future__ import annotations
@@ -21,7 +21,6 @@ from billtide.llm.words import chunks, ranges, text_bytes
 BINS = 1 << 14
 STRETCH = 96
 ROUNDS = 8
-LARGEST_SET = 3
 UNKNOWN = "und"
 
 
@@ -94,11 +93,17 @@ def language_shares(texts: pa.Array, table: np.ndarray) -> np.ndarray:
     whole = np.ones((len(many), len(table)))
     best, rank = np.full(len(many), -np.inf), np.argsort(np.argsort(-_mixture(likelihood, first, whole)[0], axis=1, kind="stable"), axis=1)
     chosen = np.zeros_like(whole)
-    for size in range(1, min(LARGEST_SET, len(table)) + 1):
-        share, fit = _mixture(likelihood, first, (rank < size).astype(float))
-        penalised = fit - size * (1 + np.log(many)) * 1.5
-        better = penalised > best
-        best[better], chosen[better] = penalised[better], share[better]
+    for size in range(1, len(table) + 1):
+        # No log-likelihood is above zero, so a set whose penalty alone is worse than the best can't win.
+        penalty = size * (1 + np.log(many)) * 1.5
+        open_ = best < -penalty
+        rows = np.flatnonzero(open_)
+        if not len(rows):
+            break
+        share, fit = _mixture(likelihood[np.repeat(open_, many)], np.concatenate([[0], np.cumsum(many[rows])]), (rank[rows] < size).astype(float))
+        penalised = fit - penalty[rows]
+        better = penalised > best[rows]
+        best[rows[better]], chosen[rows[better]] = penalised[better], share[better]
     return chosen
 
 

@@ -32,3 +32,15 @@ def test_language_mixtures(spark):
     assert [r["lang_pred"] for r in rows] == ["aa", "bb", "aa", "und", "und", "und"]
     assert set(rows[2]["shares"]) == {"aa", "bb"} and set(rows[0]["shares"]) == {"aa"} and rows[3]["score"] == 0
     assert language.language_shares(pa.array(["ka"]), model[1]).shape == (1, 2)
+
+
+def test_a_text_can_mix_all_languages(spark):
+    # Made-up prose from the syllables of five invented languages.
+    rng = random.Random(3)
+    parts = {"aa": ["ka", "lo", "mi"], "bb": ["sch", "ung", "ver"], "cc": ["zy", "wex", "jop"], "dd": ["thr", "eau", "gni"], "ee": ["bub", "fiff", "dod"]}
+    make = lambda lang, n: " ".join("".join(rng.choice(parts[lang]) for _ in range(rng.randrange(1, 4))) for _ in range(n))
+    model = language.train(spark.createDataFrame([(make(k, 80), k) for k in parts for _ in range(20)], "text string, lang string"))
+    texts = [" ".join(make(k, 150) for k in list(parts)[:n]) for n in range(1, 6)]
+    rows = language.identify(spark.createDataFrame(list(enumerate(texts, 1)), "n int, text string"), model).collect()
+    assert {r["n"]: set(r["shares"]) for r in rows} == {n: set(list(parts)[:n]) for n in range(1, 6)}
+    assert all(abs(r["score"] - 1 / r["n"]) < 0.1 for r in rows)
