@@ -32,8 +32,8 @@ COVERED_PCT = 50
 PIECE_ENDS = r"[.,;:!?\n-\r]"
 NO_LANGUAGE = "und"
 
-CHUNK_BYTES = 4 << 20
-BUCKET_MB = 16
+CHUNK_BYTES = 2 << 20
+BUCKET_MB = 6
 
 #: Windows of one language and bucket: phrases joined by newlines, how often each occurs, and how often
 #: as the beginning of longer windows that are settled.  Settled rows take no more part in the counting.
