@@ -32,8 +32,9 @@ COVERED_PCT = 50
 PIECE_ENDS = r"[.,;:!?\n-\r]"
 NO_LANGUAGE = "und"
 
-CHUNK_BYTES = 2 << 20
-BUCKET_MB = 6
+CHUNK_BYTES = 4 << 20
+BUCKET_MB = 12
+HASHED_AT_ONCE = 1 << 15
 
 #: Windows of one language and bucket: phrases joined by newlines, how often each occurs, and how often
 #: as the beginning of longer windows that are settled.  Settled rows take no more part in the counting.
@@ -53,10 +54,16 @@ def _sums(phrases: pa.Array, counts: pa.Array, longer: pa.Array) -> tuple[pa.Arr
     return sums["phrase"].combine_chunks(), sums["counts_sum"].to_numpy(), sums["longer_sum"].to_numpy()
 
 
+def _hashes(phrases: pa.Array) -> np.ndarray:
+    """A hash of each phrase, made in slices because hashing takes many times the memory of the text."""
+    filled = pc.if_else(pc.equal(phrases, ""), " ", phrases)
+    slices = (filled.slice(at, HASHED_AT_ONCE) for at in range(0, max(len(filled), 1), HASHED_AT_ONCE))
+    return np.concatenate([words_of(part, np.ones(256, bool)).hash for part in slices])
+
+
 def _rows(lang: str, phrases: pa.Array, counts: np.ndarray, longer: np.ndarray, buckets: int, settled: bool = False) -> pa.Table:
     """Phrases and their counts, in one row for each bucket."""
-    filled = pc.if_else(pc.equal(phrases, ""), " ", phrases)
-    bucket = (words_of(filled, np.ones(256, bool)).hash % np.uint64(buckets)).astype(np.int32)
+    bucket = (_hashes(phrases) % np.uint64(buckets)).astype(np.int32)
     order = np.argsort(bucket, kind="stable")
     numbers, starts = np.unique(bucket[order], return_index=True)
     cuts = np.append(starts, len(order))
