@@ -19,8 +19,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from billtide.config import DEFAULT_POLICY, as_date, dataset_dir
+from billtide.operators import arrears, cash, credits, revenue, survival
 from billtide.operators import churn as ch
 from billtide.operators import customers as cu
+from billtide.operators import duplicates
 from billtide.operators import features as fe
 from billtide.operators import forecast as fc
 from billtide.operators import invoices as inv
@@ -187,6 +189,24 @@ def customer_history_documents(spark: SparkSession, path: str) -> DataFrame:
     return stored
 
 
+def customer_year_documents(spark: SparkSession, path: str) -> DataFrame:
+    """One nested history document per customer and year, also written as JSON lines."""
+    out = f"{dataset_dir(spark, path)}/documents/customer_years"
+    stored = _written(docs.customer_year_documents(load_with_facts(spark, path)), out + "/table")
+    docs.write_documents(stored, out + "/json")
+    return stored
+
+
+def duplicate_customers(spark: SparkSession, path: str) -> DataFrame:
+    """Accounts that probably belong to one person, with the lowest account of each group."""
+    return duplicates.duplicate_customers(load_billing(spark, path))
+
+
+def service_survival(spark: SparkSession, path: str, as_of=None) -> DataFrame:
+    """Share of customers that still have service after each month since installation, by zone."""
+    return survival.service_survival(load_billing(spark, path), as_date(as_of, DEFAULT_POLICY.as_of))
+
+
 def top_customers(spark: SparkSession, path: str, start=DEFAULT_START, end=DEFAULT_END, k: int = 100,
                   order: str = "best") -> DataFrame:
     """Best or worst k customers by payment score within [start, end)."""
@@ -469,3 +489,26 @@ def receivables_aging(spark: SparkSession, path: str, as_of=None) -> DataFrame:
 def reconcile_collections(spark: SparkSession, path: str) -> DataFrame:
     """Invoices whose collected amount disagrees with the payments and refunds on record."""
     return rc.reconcile_collections(load_billing(spark, path))
+
+
+def arrears_episodes(spark: SparkSession, path: str, as_of=None) -> DataFrame:
+    """Every unbroken spell in which a customer was in arrears, with its length and peak debt."""
+    return arrears.arrears_episodes(load_with_facts(spark, path), as_date(as_of, DEFAULT_POLICY.as_of))
+
+
+def apply_customer_credits(spark: SparkSession, path: str) -> DataFrame:
+    """Settle open invoices with money paid too much; credits that name no customer go to a side table."""
+    t, out = load_billing(spark, path), f"{dataset_dir(spark, path)}/credits"
+    found = _written(credits.customer_credits(t), f"{out}/found")
+    lake.write_version(found.where("customer_id is null").drop("customer_id"), f"{out}/without_customer")
+    return credits.apply_credits(found, credits.open_invoices(t))
+
+
+def revenue_bridge(spark: SparkSession, path: str) -> DataFrame:
+    """Each month's change in billed revenue by customers who are new, came back, grew, shrank or left."""
+    return revenue.revenue_bridge(load_billing(spark, path))
+
+
+def cash_forecast(spark: SparkSession, path: str, first=cash.FIRST_FORECAST, last=cash.LAST_FORECAST) -> DataFrame:
+    """Expected weekly collections from open invoices at each month's start, beside what came in."""
+    return cash.cash_forecast(load_with_facts(spark, path), as_date(first, cash.FIRST_FORECAST), as_date(last, cash.LAST_FORECAST))

@@ -97,3 +97,12 @@ def publish(spark: SparkSession, database: str, table: str, path: str) -> None:
     spark.sql(f"CREATE TABLE IF NOT EXISTS {name} USING parquet LOCATION '{path}'")
     spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
     spark.catalog.refreshTable(name)
+
+
+def checkpointed(df: DataFrame) -> DataFrame:
+    """Cut lineage: the rows go to the checkpoint folder that all executors share."""
+    spark = df.sparkSession
+    folder = spark.conf.get("spark.checkpoint.dir", None)
+    if folder and not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(folder)
+    return df.checkpoint()
