@@ -7,15 +7,14 @@ payments, one per payment_id.  So there is no lateness cutoff, copies count
 once however far apart they arrive, and a batch that is replayed, after a
 failure or with a new checkpoint, gives the same rows again.
 
-The sink is an upsert table written as a change log: every micro-batch writes
-the changed keys under the next number of the log, and the table reads as the
-row with the highest number per key.  `compact_upserts` folds the log into a
-snapshot so readers do not scan every batch forever.
+Results are appended to a plain Parquet table, stamped with the time of the
+batch, and an invoice's current row is its latest.  Older rows stay as a history of
+how an invoice looked before.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from billtide.config import DEFAULT_POLICY, Policy, hot_share
@@ -42,103 +41,39 @@ def _block(c):
     return F.floor(c / F.lit(INVOICE_BLOCK)).cast("bigint")
 
 
+def _append(rows: DataFrame, table: str, *folders: str) -> None:
+    rows.write.mode("append").partitionBy(*folders).parquet(table)
+
+
 def stored_payments(spark: SparkSession, table: str) -> DataFrame | None:
     """All positive payments that micro-batches have stored, copies included."""
-    versions = lake.complete_versions(spark, f"{table}/payments")
-    if not versions:
-        return None
-    return spark.read.option("basePath", f"{table}/payments").parquet(*versions)
+    return spark.read.parquet(f"{table}/payments") if lake.exists(spark, f"{table}/payments/_SUCCESS") else None
 
 
 def _changed_rollup(batch: DataFrame, table: str) -> DataFrame:
     """Store a batch's payments; the complete new rollup of every invoice that it touches."""
-    spark = batch.sparkSession
     positive = batch.filter(F.col("amount") > 0).select(
         "invoice_id", "payment_id", "paid_at", "operator_id", "amount", _block(F.col("invoice_id")).alias("invoice_block"))
     if positive.isEmpty():
         return payment_rollup(batch)
-    path = lake.write_version(positive.repartition("invoice_block", F.pmod("payment_id", F.lit(8))), f"{table}/payments", partition_by=["invoice_block"])
-    touched = spark.read.parquet(path).select("invoice_block", "invoice_id").distinct()
+    _append(positive.repartition("invoice_block", F.pmod("payment_id", F.lit(8))), f"{table}/payments", "invoice_block")
+    touched = positive.select("invoice_block", "invoice_id").distinct()
     if touched.count() <= BROADCAST_CHANGES:
         touched = F.broadcast(touched)
-    return payment_rollup(stored_payments(spark, table).join(touched, ["invoice_block", "invoice_id"], "left_semi"))
-
-
-def _write_batch(changes: DataFrame, table: str) -> None:
-    spark = changes.sparkSession
-    used = [*_numbered_dirs(spark, f"{table}/log", "batch="), *_numbered_dirs(spark, f"{table}/snapshots", "upto=")]
-    number = max(used, default=-1) + 1
-    lake.write_version(changes.withColumn("batch_id", F.lit(number).cast("bigint")), f"{table}/log/batch={number}")
-
-
-def _numbered_dirs(spark: SparkSession, folder: str, prefix: str) -> list[int]:
-    if not lake.exists(spark, folder):
-        return []
-    jvm = spark.sparkContext._jvm
-    root = jvm.org.apache.hadoop.fs.Path(folder)
-    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return sorted(int(st.getPath().getName()[len(prefix):]) for st in fs.listStatus(root)
-                  if st.isDirectory() and st.getPath().getName().startswith(prefix))
-
-
-def _batch_versions(spark: SparkSession, table: str, after: int | None) -> list[str]:
-    """The complete write of each logged batch."""
-    paths = []
-    for b in _numbered_dirs(spark, f"{table}/log", "batch="):
-        if after is not None and b <= after:
-            continue
-        latest = lake.latest_version(spark, f"{table}/log/batch={b}")
-        if latest is not None:
-            paths.append(latest)
-    return paths
-
-
-def _latest(rows: DataFrame, key: str) -> DataFrame:
-    # Versions of one key are few (one per batch that changed it), so the
-    # window on the key is a balanced shuffle.
-    w = Window.partitionBy(key).orderBy(F.col("batch_id").desc())
-    return rows.withColumn("_v", F.row_number().over(w)).filter(F.col("_v") == 1).drop("_v")
-
-
-def _snapshot(spark: SparkSession, table: str) -> tuple[int | None, str | None]:
-    for upto in reversed(_numbered_dirs(spark, f"{table}/snapshots", "upto=")):
-        latest = lake.latest_version(spark, f"{table}/snapshots/upto={upto}")
-        if latest is not None:
-            return upto, latest
-    return None, None
-
-
-def _current_rows(spark: SparkSession, table: str) -> DataFrame | None:
-    upto, snap_path = _snapshot(spark, table)
-    snap = spark.read.parquet(snap_path) if snap_path is not None else None
-    logged = _batch_versions(spark, table, upto)
-    log = spark.read.parquet(*logged) if logged else None
-    if snap is None:
-        return log
-    if log is None:
-        return snap
-    return snap.unionByName(log.select(*snap.columns))
-
-
-def read_upserts(spark: SparkSession, table: str, key: str) -> DataFrame:
-    """Current rows of an upsert table: the latest version of each key."""
-    rows = _current_rows(spark, table)
-    if rows is None:
-        raise LookupError(f"no upsert table at {table}")
-    return _latest(rows, key).drop("batch_id")
-
-
-def compact_upserts(spark: SparkSession, table: str, key: str) -> None:
-    """Write a new snapshot of the latest row per key, covering every logged batch.
-
-    Snapshots are named by the last batch they cover and never rewritten;
-    readers take the newest complete one and the logged batches after it.
-    """
-    rows = _current_rows(spark, table)
-    if rows is None:
-        return
-    upto = rows.agg(F.max("batch_id")).first()[0]
-    lake.write_version(_latest(rows, key), f"{table}/snapshots/upto={upto}")
+    return payment_rollup(stored_payments(batch.sparkSession, table).join(touched, ["invoice_block", "invoice_id"], "left_semi"))
+
+
+def _write_changes(changes: DataFrame, table: str) -> None:
+    _append(changes.withColumn("written", F.lit(lake.run_id())), f"{table}/rows")
+
+
+def current_rows(spark: SparkSession, table: str) -> DataFrame | None:
+    """The latest row of every invoice, or None before the first run."""
+    if not lake.exists(spark, f"{table}/rows/_SUCCESS"):
+        return None
+    rows = spark.read.parquet(f"{table}/rows")
+    columns = [c for c in rows.columns if c != "written"]
+    return rows.groupBy("invoice_id").agg(F.max_by(F.struct(*columns), "written").alias("latest")).select("latest.*")
 
 
 def _run_batches(payments: DataFrame, checkpoint: str, apply) -> None:
@@ -151,10 +86,11 @@ def run_payment_rollup(spark: SparkSession, landing: str, table: str, checkpoint
                        max_files_per_trigger: int | None = None) -> DataFrame:
     """Process every extract now in ``landing`` (resuming from ``checkpoint``); return the table."""
     def upsert(batch: DataFrame) -> None:
-        _write_batch(_changed_rollup(batch, table), table)
+        _write_changes(_changed_rollup(batch, table), table)
 
     _run_batches(payment_stream(spark, landing, max_files_per_trigger), checkpoint, upsert)
-    return read_upserts(spark, table, "invoice_id")
+    rows = current_rows(spark, table)
+    return payment_rollup(spark.createDataFrame([], PAYMENTS_SCHEMA)) if rows is None else rows
 
 
 def invoice_attributes(spark: SparkSession, invoices: DataFrame, raw_settings: DataFrame, table: str) -> DataFrame:
@@ -187,6 +123,12 @@ def _all_periods(spark: SparkSession, attributes: DataFrame, table: str, policy:
     return _classified(rows, policy)
 
 
+def _period_changes(changed: DataFrame, attributes: DataFrame, policy: Policy) -> DataFrame:
+    """Periods of the invoices whose rollup changed; only their blocks of the attributes are read."""
+    changed = changed.withColumn("invoice_block", _block(F.col("invoice_id")))
+    return _classified(attributes.join(changed, ["invoice_block", "invoice_id"]), policy)
+
+
 def run_period_upsert(spark: SparkSession, invoices: DataFrame, raw_settings: DataFrame, landing: str,
                       table: str, checkpoint: str, max_files_per_trigger: int | None = None,
                       policy: Policy = DEFAULT_POLICY) -> DataFrame:
@@ -197,17 +139,16 @@ def run_period_upsert(spark: SparkSession, invoices: DataFrame, raw_settings: Da
     are present from the start.  Each micro-batch then rewrites the invoices that its payments touch.
     """
     attributes = invoice_attributes(spark, invoices, raw_settings, table)
-    rows, known = _all_periods(spark, attributes, table, policy), _current_rows(spark, table)
+    rows, known = _all_periods(spark, attributes, table, policy), current_rows(spark, table)
     if known is not None:
-        rows = rows.subtract(_latest(known, "invoice_id").select(rows.columns))
-    _write_batch(rows, table)
+        rows = rows.subtract(known.select(rows.columns))
+    _write_changes(rows, table)
 
     def upsert(batch: DataFrame) -> None:
-        changes = _changed_rollup(batch, table).withColumn("invoice_block", _block(F.col("invoice_id")))
-        _write_batch(_classified(attributes.join(changes, ["invoice_block", "invoice_id"]), policy), table)
+        _write_changes(_period_changes(_changed_rollup(batch, table), attributes, policy), table)
 
     _run_batches(payment_stream(spark, landing, max_files_per_trigger), checkpoint, upsert)
-    return read_upserts(spark, table, "invoice_id")
+    return current_rows(spark, table)
 
 
 # Reference SQL: once every extract has arrived, the period table equals the

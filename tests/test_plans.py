@@ -48,13 +48,11 @@ def test_stream_batches_read_only_touched_invoice_blocks(spark, sample_dir):
     import tempfile
 
     from billtide.operators.payments import payment_rollup
-    from billtide.sources.conform import conform_settings
     from billtide.sources.tables import load_billing
     from billtide.streaming import payments as st
 
     t = load_billing(spark, sample_dir)
     root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    settings = conform_settings(t.settings).select("customer_id", "cutoff_days")
-    attrs = st.invoice_attributes(spark, t.invoices, settings, root)
-    changed = st._period_changes(payment_rollup(t.payments).limit(5), attrs, st.DEFAULT_POLICY, 5)
+    attrs = st.invoice_attributes(spark, t.invoices, t.settings, root)
+    changed = st._period_changes(payment_rollup(t.payments).limit(5), attrs, st.DEFAULT_POLICY)
     assert "dynamicpruningexpression(" in _formatted(changed)

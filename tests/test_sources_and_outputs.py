@@ -154,8 +154,7 @@ def test_stream_rollup_survives_restart(spark):
         spark.createDataFrame(first + second, make_tables(spark).payments.schema)).collect()}
     assert got == want
     assert float(got[10]["amount_paid"]) == 100500.0 and got[10]["first_paid_at"] == TS(2024, 12, 20)
-    st.compact_upserts(spark, table, "invoice_id")
-    assert {r["invoice_id"]: r for r in st.read_upserts(spark, table, "invoice_id").collect()} == want
+    assert {r["invoice_id"]: r for r in st.current_rows(spark, table).collect()} == want
 
 
 def test_period_upsert_seeds_every_invoice(spark):
