@@ -57,7 +57,7 @@ def delete_repeated_lines(documents: DataFrame, min_lines: int = MIN_LINES, doc_
                           min_words: int = MIN_WORDS) -> DataFrame:
     """Documents without later copies of runs of at least ``min_lines`` lines, and ``n_removed``, the lines deleted from each.
 
-    A single line of at least ``min_words`` words is also a run.
+    A single line of at least ``min_words`` words is also a run, as is one with as many times ``WORD_BYTES`` bytes besides spaces.
     Blank lines take no part in runs, and go only from inside a deleted one; lines that differ only in white
     space at their ends are equal.  Earlier means a smaller ``doc_id`` (null first), then an earlier line, so
     the first copy of every line always stays.  Null and empty texts stay as they
@@ -71,15 +71,15 @@ def delete_repeated_lines(documents: DataFrame, min_lines: int = MIN_LINES, doc_
     first = (suffixes.groupBy("name").agg(F.min(place).alias("first"), F.max(place).alias("latest"))
              .where(~F.col("first").eqNullSafe(F.col("latest"))).select("name", "first"))
     copied = (suffixes.join(first, "name").where(~place.eqNullSafe(F.col("first")))
-              .groupBy("row key").agg(F.collect_set(F.struct("at", "last")).alias("copied")))
-    covered = F.flatten(F.transform("copied", lambda run: F.sequence(run["at"], run["last"])))
+              .groupBy("row key").agg(F.collect_set(F.struct("at", "last")).alias("copied lines")))
+    covered = F.flatten(F.transform("copied lines", lambda run: F.sequence(run["at"], run["last"])))
     joined = (documents.drop("n_removed").withColumn("row key", key)
-              .join(copied.withColumn("copied", F.array_distinct(covered)), "row key", "left")
-              .withColumn("row lines", F.when(F.col("copied").isNotNull(), F.split(text, "\n"))))
-    places = F.array_except(F.sequence(F.lit(0), F.size("row lines") - 1), "copied")
+              .join(copied.withColumn("copied lines", F.array_distinct(covered)), "row key", "left")
+              .withColumn("row lines", F.when(F.col("copied lines").isNotNull(), F.split(text, "\n"))))
+    places = F.array_except(F.sequence(F.lit(0), F.size("row lines") - 1), "copied lines")
     left = F.when(F.size(places) > 0, F.transform(places, lambda at: F.get("row lines", at))).otherwise(F.array().cast("array<string>"))
-    kept = F.when(F.col("copied").isNull(), F.col(text)).otherwise(F.array_join(left, "\n"))
-    removed = F.when(F.col("copied").isNull(), 0).otherwise(F.size("copied"))
+    kept = F.when(F.col("copied lines").isNull(), F.col(text)).otherwise(F.array_join(left, "\n"))
+    removed = F.when(F.col("copied lines").isNull(), 0).otherwise(F.size("copied lines"))
     return joined.withColumns({text: kept, "n_removed": removed}).select(*documents.drop("n_removed").columns, "n_removed")
 
 

@@ -91,34 +91,29 @@ def write_token_files(documents: DataFrame, path: str, tokenizer: str, end_id: i
                       doc_id: str = "doc_id", text: str = "text") -> None:
     """Encode every text, close it with ``end_id``, and write the ids in ascending ``doc_id`` order to ``path``.
 
-    A null or empty text is the end id alone.  Rows without a key are left out, as
-    nothing could find them; of rows that share a key, the first in text order
-    is written.  ``path`` must not exist yet.
+    A null or empty text is the end id alone.  Rows without a key come first and have no place in the index.  Rows that
+    share a key follow each other in text order, and the key leads to all of them (if they span shards, to those in each).
+    ``path`` must not exist yet.
     """
     def run(batches):
         encoder, part = encoder_for(tokenizer), TaskContext.get().partitionId()
-        previous = None
         for number, batch in enumerate(chunks(batches, text, SHARD_BYTES)):
-            keys = batch.column("key").to_numpy()
-            new = np.append(True, keys[1:] != keys[:-1])
-            new[0] = keys[0] != previous
-            previous = keys[-1]
-            keys = keys[new]
-            if not len(keys):
-                continue
-            encoded = [encoder.encode(c.column(text), end_id) for c in chunks(iter([batch.filter(pa.array(new))]), text)]
+            encoded = [encoder.encode(c.column(text), end_id) for c in chunks(iter([batch]), text)]
             tokens = np.concatenate([np.diff(first) for _, first in encoded])
             ids = np.concatenate([i for i, _ in encoded]).astype(np.uint32)
-            index = KeyIndex.build(keys, np.stack([np.cumsum(tokens) - tokens, tokens], 1))
+            known = batch.column("key").is_valid().to_numpy(zero_copy_only=False)
+            keys, first = np.unique(batch.column("key").drop_null().to_numpy(), return_index=True)
+            sizes = np.add.reduceat(tokens[known], first) if len(keys) else first
+            index = KeyIndex.build(keys, np.stack([(np.cumsum(tokens) - tokens)[known][first], sizes], 1))
             yield pa.RecordBatch.from_pylist([{
-                "part": part, "number": number, "first_key": keys[0], "last_key": keys[-1], "documents": len(keys),
+                "part": part, "number": number, "first_key": min(keys, default=None), "last_key": max(keys, default=None), "documents": len(batch),
                 "tokens": len(ids), "keys": keys.tobytes(), "levels": index.levels, "bits": np.packbits(index.bits).tobytes(),
                 "fingerprints": index.fingerprints.tobytes(), "places": index.places.tobytes(),
                 "ids": ids.astype(np.uint16 if encoder.tokenizer.get_vocab_size() <= 1 << 16 else np.uint32).tobytes()}], schema)
 
     schema = pa.schema([("part", pa.int32()), ("number", pa.int32()), *((c, pa.int64()) for c in ("first_key", "last_key", "documents", "tokens")),
                         ("keys", pa.binary()), ("levels", pa.list_(pa.int32())), *((c, pa.binary()) for c in ("bits", "fingerprints", "places", "ids"))])
-    (documents.select(F.col(doc_id).cast("long").alias("key"), text).where("key is not null")
+    (documents.select(F.col(doc_id).cast("long").alias("key"), text)
      .repartitionByRange("key").sortWithinPartitions("key", text)
      .mapInArrow(run, SHARD).write.parquet(path))
 

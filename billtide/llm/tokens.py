@@ -26,14 +26,13 @@ PUNCTUATION[[ord(c) for c in "!(),.:;?]"]] = True
 
 
 class Encoder:
-    """Encodes Arrow string arrays; strings of special tokens in a text are ordinary text."""
+    """Encodes Arrow string arrays as the tokenizer does by default, so a special token's string in a text gives its id."""
 
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
         self.pool = np.zeros(POOL, np.uint32)
         self._forget()
 

@@ -79,8 +79,8 @@ def judge_addresses(pages: DataFrame, rules: DataFrame, otherwise: str = OTHERWI
     fits = F.rlike(F.concat("host", "path"), F.col("pattern"))
     best = F.struct((-F.length("rule")).alias("size"), "rule", "verdict")
     judged = words.join(index, "token").where(fits).groupBy("host", "path").agg(F.min(best).alias("best"))
-    return (pages.join(judged, ["host", "path"], "left")
-            .withColumns({"rule": F.col("best.rule"), "verdict": F.coalesce("best.verdict", F.lit(otherwise))}).drop("best"))
+    judged = judged.select("host", "path", "best.rule", "best.verdict")
+    return pages.join(judged, ["host", "path"], "left").withColumn("verdict", F.coalesce("verdict", F.lit(otherwise)))
 
 
 def judged_pages(spark: SparkSession, folder: str) -> DataFrame:

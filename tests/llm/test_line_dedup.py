@@ -20,7 +20,7 @@ def _expected(rows, size):
 def test_matches_a_plain_scan(spark, size):
     rows = [(1, "a\nb\nc\nd\ne\nf"), (2, "x\nb\nc\n\n d \ny"), (3, None), (4, ""), (5, "a\na\na\na"), (6, "q\na\nb\nc\nd\ne\nf\nz"),
             (7, "a\nb\nc\nd\ne\nf"), (7, "a\nb\nc\nd\ne\nf"), (8, "\n\n"), (None, "d\ne"), (9, "c\nd\ne\nb\nc"), (10, "one")]
-    documents = spark.createDataFrame([(k, t, 1) for k, t in rows], "doc_id long, text string, n_removed int")
+    documents = spark.createDataFrame([(k, t, 1, 1) for k, t in rows], "doc_id long, text string, n_removed int, copied int")
     got = delete_repeated_lines(documents, size).collect()
     want = _expected(rows, size)
     assert sorted((str(r["doc_id"]), str(r["text"])) for r in got) == sorted((str(k), str(want[k, t])) for k, t in rows)

@@ -7,14 +7,12 @@ import pytest
 from billtide.llm.packing import best_fit, cut_pieces, pack
 from billtide.llm.token_files import KeyIndex, read_documents, write_token_files
 
-ODD = ["a  b   c\n\n x   y é à  ", None, "", "   ", "don't <|endoftext|> 12 345", "x\t y\r\n z", "日本 語 text", "à  à", "same", "same"]
+ODD = ["a  b   c\n\n x   y é à  ", None, "", "   ", "don't <|endoftext|> 12 345", "a.<|endoftext|>b<|im_start|> c", "x\t y\r\n z", "日本 語 text", "à  à", "same", "same"]
 
 
 def _ids(path, text):
     from tokenizers import Tokenizer
-    tokenizer = Tokenizer.from_file(path)
-    tokenizer.encode_special_tokens = True
-    return tokenizer.encode(text or "", add_special_tokens=False).ids + [2]
+    return Tokenizer.from_file(path).encode(text or "", add_special_tokens=False).ids + [2]
 
 
 @pytest.mark.parametrize("window", [8, 4096])
@@ -51,11 +49,11 @@ def test_token_files_round_trip(spark, make_text, tokenizer_dir, tmp_path):
     rows = [*texts.items(), (-40, ODD[0]), (None, "no key")]
     documents = spark.createDataFrame(rows, "doc_id long, text string")
     write_token_files(documents, str(tmp_path / "ids"), path)
-    start = 0
+    start = len(_ids(path, "no key"))
     found = read_documents(spark, str(tmp_path / "ids")).orderBy("doc_id").collect()
     assert [r["doc_id"] for r in found] == sorted(texts)
     for r in found:
-        ids = np.array(_ids(path, texts[r["doc_id"]]), "<u4")
+        ids = np.array(_ids(path, texts[r["doc_id"]]) * (2 if r["doc_id"] == -40 else 1), "<u4")
         assert (r["start"], r["n_tokens"], zlib.crc32(r["ids"])) == (start, len(ids), zlib.crc32(ids.tobytes()))
         start += len(ids)
     some = read_documents(spark, str(tmp_path / "ids"), [-40, 0, 1, 10 ** 9]).collect()

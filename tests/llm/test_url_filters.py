@@ -20,7 +20,7 @@ def test_odd_addresses(spark):
             "x://planet/": (None, "allow"), "ftp://a.example.net/en/?q": ("example.net/en/", "allow"), "http://example.net/EN/": ("net/", "block"),
             "http://example.com/de": (None, "allow"), "http://example.com/de/a://b.net/": ("example.com/de/", "block"),
             "http://a.org/fr/#x": ("org/fr/", "allow"), "http://a.net?x=/en/": (None, "allow")}
-    pages = spark.createDataFrame([(u, "old") for u in urls] * 2, "url string, verdict string")
+    pages = spark.createDataFrame([(u, "old", 1) for u in urls] * 2, "url string, verdict string, best int")
     got = judge_addresses(pages, spark.createDataFrame(RULES, "rule string, verdict string")).collect()
     assert len(got) == 2 * len(urls)
     for r in got:
