@@ -33,7 +33,7 @@ PIECE_ENDS = r"[.,;:!?\n-\r]"
 NO_LANGUAGE = "und"
 
 CHUNK_BYTES = 4 << 20
-BUCKET_MB = 12
+BUCKET_MB = 8
 HASHED_AT_ONCE = 1 << 15
 
 #: Windows of one language and bucket: phrases joined by newlines, how often each occurs, and how often
