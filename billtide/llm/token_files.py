@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from billtide.llm.packing import END_ID, tokenizer_path
 from billtide.llm.tasks import read_table, shared_folder
 from billtide.llm.tokens import encoder_for
-from billtide.llm.words import binaries, chunks, mix
+from billtide.llm.words import chunks, mix
 
 SHARD_BYTES = 8 << 20
 VOCABULARY = "byte_bpe_50k.json"
