@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from billtide.config import DEFAULT_POLICY, as_date, dataset_dir
-from billtide.operators import arrears, cash, credits, revenue, survival
+from billtide.operators import arrears, cash, credits, delays, matching, revenue, shifts, survival
 from billtide.operators import churn as ch
 from billtide.operators import customers as cu
 from billtide.operators import duplicates
@@ -512,3 +512,19 @@ def revenue_bridge(spark: SparkSession, path: str) -> DataFrame:
 def cash_forecast(spark: SparkSession, path: str, first=cash.FIRST_FORECAST, last=cash.LAST_FORECAST) -> DataFrame:
     """Expected weekly collections from open invoices at each month's start, beside what came in."""
     return cash.cash_forecast(load_with_facts(spark, path), as_date(first, cash.FIRST_FORECAST), as_date(last, cash.LAST_FORECAST))
+
+
+def match_orphan_payments(spark: SparkSession, path: str, within_days: int = matching.WITHIN_DAYS) -> DataFrame:
+    """The open invoice that each payment without an existing invoice was probably meant for."""
+    return matching.match_orphan_payments(load_billing(spark, path), int(within_days))
+
+
+def days_to_pay_quantiles(spark: SparkSession, path: str) -> DataFrame:
+    """Median and 90th percentile of days to pay per zone, for each month and the year up to it; the counts behind them are kept."""
+    counts = _written(delays.count_delays(load_with_facts(spark, path).facts), f"{dataset_dir(spark, path)}/days_to_pay")
+    return delays.delay_quantiles(counts)
+
+
+def collector_shifts(spark: SparkSession, path: str, before=None) -> DataFrame:
+    """The month in which each operator's collections changed level, if they clearly did."""
+    return shifts.collector_shifts(load_billing(spark, path), as_date(before, DEFAULT_POLICY.as_of))

@@ -6,7 +6,7 @@ from decimal import Decimal
 
 import pytest
 
-from billtide.operators import arrears, cash, credits, duplicates, revenue, survival
+from billtide.operators import arrears, cash, credits, delays, duplicates, revenue, shifts, survival
 from billtide.plans import jobs
 
 from helpers import assert_same, duck
@@ -18,6 +18,8 @@ CASES = [
     ("cash_forecast", jobs.cash_forecast, cash.CASH_FORECAST_SQL, ["forecast_on", "week"]),
     ("apply_customer_credits", jobs.apply_customer_credits, credits.APPLY_CREDITS_SQL, ["from_invoice_id", "to_invoice_id"]),
     ("duplicate_customers", jobs.duplicate_customers, duplicates.DUPLICATE_CUSTOMERS_SQL, "customer_id"),
+    ("days_to_pay_quantiles", jobs.days_to_pay_quantiles, delays.DELAY_QUANTILES_SQL, ["zone", "month"]),
+    ("collector_shifts", jobs.collector_shifts, shifts.COLLECTOR_SHIFTS_SQL, "operator_id"),
 ]
 
 
