@@ -36,5 +36,13 @@ def test_a_long_line_is_a_run_by_itself(spark, make_text):
         2: ("c\nd", 1), 3: ("", 1), 7: ("k\nl", 1)}
 
 
+def test_long_copies_and_lines_that_repeat_many_times(spark):
+    long = "\n".join(f"line {i}\n" * (i % 3 + 1) for i in range(90))
+    rows = [(1, long), (2, "start\n" + long + "\nend"), (3, "same\n" * 300), (4, long[200:]), (5, "x\n" + "same\n" * 9 + "y"), (5, "x\n" + "same\n" * 9 + "y")]
+    got = delete_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    want = _expected(rows, 2)
+    assert sorted((r["doc_id"], r["text"]) for r in got) == sorted((k, want[k, t]) for k, t in rows)
+
+
 def test_empty_table(spark):
     assert delete_repeated_lines(spark.createDataFrame([], "doc_id long, text string")).count() == 0
