@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from billtide.llm.tasks import read_table
+from billtide.llm.tasks import read_table, shared_folder
 
 PIVOTS = 16
 GROUP = 256
@@ -93,13 +93,15 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 10, vec_id: str = "
     infinite component, takes no part, nor does one without an id or of another length than most.
     Equal rows count once.  Columns: ``query_id``, ``rank`` from 1, ``vec_id``, ``score``.
 
-    Queries go to all executors in blocks of 4096, so what is sent and kept has a
-    fixed size; every task returns at most k candidates for each query of a block.
+    Queries go to all executors in blocks of about 4096, one after the other, so what is sent and kept has a
+    fixed size; every task returns at most k candidates for each query of a block, which are written before the next
+    block begins.
     """
-    spark = vectors.sparkSession
+    spark, folder = vectors.sparkSession, shared_folder(vectors.sparkSession, "nearest")
     usable = lambda df: df.select(F.col(vec_id).cast("long").alias("id"), F.transform(vector, lambda x: F.floor(x.cast("double") * SCALE).cast("double")).alias("v")).where(
         F.col(vec_id).isNotNull() & F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < math.inf))).distinct()
-    vectors, queries = usable(vectors), usable(queries)
+    usable(vectors).write.parquet(f"{folder}/vectors")
+    vectors, queries = spark.read.parquet(f"{folder}/vectors"), usable(queries)
     sizes = vectors.groupBy(F.size("v").alias("n")).count().orderBy(F.desc("count"), "n").first()
     result = "query_id long, vec_id long, score long"
     if not sizes or not sizes["n"]:
@@ -108,16 +110,14 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 10, vec_id: str = "
     vectors, queries = (df.where(F.size("v") == size) for df in (vectors, queries))
     pivots = np.array([r["v"] for r in vectors.orderBy(F.xxhash64("id")).limit(PIVOTS).collect()])
     blocks = queries.count() // QUERY_BLOCK + 1
-    found = None
+    queries.withColumn("block", F.pmod(F.xxhash64("id"), F.lit(blocks))).write.partitionBy("block").parquet(f"{folder}/queries")
+    queries = spark.read.schema("id long, v array<double>, block long").parquet(f"{folder}/queries")
     for block in range(blocks):
-        table = queries.where(F.pmod(F.xxhash64("id"), F.lit(blocks)) == block).toArrow().combine_chunks()
-        if not table.num_rows:
-            continue
+        table = queries.where(F.col("block") == block).select("id", "v").toArrow().combine_chunks()
         shared = spark.sparkContext.broadcast((table.column("id").to_numpy(), _matrix(table.column("v").combine_chunks(), size), pivots))
-        part = vectors.mapInArrow(_searcher(shared, size, k), result)
-        found = part if found is None else found.unionAll(part)
-    if found is None:
-        found = spark.createDataFrame([], result)
+        vectors.mapInArrow(_searcher(shared, size, k), result).write.parquet(f"{folder}/found/block={block}")
+        shared.destroy()
+    found = spark.read.schema(result).parquet(f"{folder}/found")
     ranked = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(ranked)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 

@@ -1,6 +1,9 @@
 import math
 import random
 
+import pytest
+
+from billtide.llm import similar_vectors
 from billtide.llm.similar_vectors import nearest
 
 
@@ -14,7 +17,9 @@ def _expected(rows, queries, k):
     return sorted(out)
 
 
-def test_matches_brute_force(spark):
+@pytest.mark.parametrize("block", [5, 4096])
+def test_matches_brute_force(spark, monkeypatch, block):
+    monkeypatch.setattr(similar_vectors, "QUERY_BLOCK", block)
     rng = random.Random(3)
     centres = [[rng.gauss(0, 1) for _ in range(8)] for _ in range(6)]
     rows = [(i, [c + rng.gauss(0, 0.1) for c in rng.choice(centres)]) for i in range(1500)]
