@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from billtide.operators.invoices import billable
-from billtide.sources.conform import CURRENT_SETTINGS_CTE, current_settings
+from billtide.sources.conform import CURRENT_SETTINGS_CTE, current_settings, unique_payments
 from billtide.sources.tables import BillingTables
 
 HORIZON_DAYS = 90
@@ -33,7 +33,7 @@ RECORD_COLUMNS = ("invoice_count", "unpaid_count", "unpaid_total", "recent_unpai
 def _payment_dates(payments: DataFrame) -> DataFrame:
     """Per invoice: its first payment date, and the last payment date of each month that has one."""
     paid = payments.filter(F.col("amount") > 0).select("payment_id", "invoice_id", F.to_date("paid_at").alias("day"))
-    months = paid.dropDuplicates(["payment_id"]).groupBy("invoice_id", F.trunc("day", "month").alias("month")) \
+    months = unique_payments(paid).groupBy("invoice_id", F.trunc("day", "month").alias("month")) \
         .agg(F.min("day").alias("first"), F.max("day").alias("last"))
     return months.groupBy("invoice_id").agg(F.min("first").alias("first_paid"), F.collect_list("last").alias("paid_days"))
 

@@ -11,6 +11,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from billtide.sources.conform import unique_payments
 from billtide.sources.tables import BillingTables
 
 MONEY = "decimal(22,2)"
@@ -21,8 +22,8 @@ AGES = (("not_due", None, 0), ("days_1_30", 1, 30), ("days_31_60", 31, 60), ("da
 
 def receivables_aging(tables: BillingTables, as_of: dt.date) -> DataFrame:
     """Open balances of each customer at ``as_of``, by days past the due date."""
-    paid = (tables.payments.filter(F.to_date("paid_at") <= F.lit(as_of)).select("payment_id", "invoice_id", "amount")
-            .dropDuplicates(["payment_id"]).groupBy("invoice_id").agg(F.sum("amount").alias("paid")))
+    due = tables.payments.filter(F.to_date("paid_at") <= F.lit(as_of)).select("payment_id", "invoice_id", "amount")
+    paid = unique_payments(due).groupBy("invoice_id").agg(F.sum("amount").alias("paid"))
     balance = (F.col("total") - F.coalesce("paid", F.lit(0))).cast(MONEY)
     open_ = (tables.invoices.filter((F.col("status") == "UNPAID") & (F.col("issued_on") <= F.lit(as_of)))
              .select("invoice_id", "customer_id", "due_on", "total").join(paid, "invoice_id", "left")
@@ -43,7 +44,7 @@ def receivables_aging(tables: BillingTables, as_of: dt.date) -> DataFrame:
 def reconcile_collections(tables: BillingTables) -> DataFrame:
     """Invoices whose collected amount differs from their payments and refunds."""
     amount = F.col("amount")
-    known = (tables.payments.select("payment_id", "invoice_id", "amount").dropDuplicates(["payment_id"]).groupBy("invoice_id")
+    known = (unique_payments(tables.payments.select("payment_id", "invoice_id", "amount")).groupBy("invoice_id")
              .agg(F.sum(F.when(amount > 0, amount)).alias("received"), F.sum(F.when(amount < 0, amount)).alias("refunded")))
     rows = tables.invoices.select("invoice_id", "customer_id", "status", "total", "collected").join(known, "invoice_id", "full_outer")
     money = {c: F.coalesce(c, F.lit(0)).cast(MONEY) for c in ("received", "refunded")}

@@ -5,6 +5,8 @@ import re
 import pytest
 
 from billtide.plans import jobs
+from billtide.sources.conform import unique_payments
+from billtide.sources.tables import read_table
 
 
 def _plan(df) -> str:
@@ -56,3 +58,12 @@ def test_stream_batches_read_only_touched_invoice_blocks(spark, sample_dir):
     attrs = st.invoice_attributes(spark, t.invoices, t.settings, root)
     changed = st._period_changes(payment_rollup(t.payments).limit(5), attrs, st.DEFAULT_POLICY)
     assert "dynamicpruningexpression(" in _formatted(changed)
+
+
+def test_payments_are_dealt_out_before_copies_are_removed(spark, sample_dir):
+    payments = read_table(spark, sample_dir, "payments")
+    before_shuffle = _plan(unique_payments(payments)).split("hashpartitioning(payment_id", 1)[1]
+    assert "Aggregate" not in before_shuffle
+    in_twice_the_files = unique_payments(payments.union(payments))
+    assert in_twice_the_files.rdd.getNumPartitions() == 2 * unique_payments(payments).rdd.getNumPartitions()
+    assert in_twice_the_files.count() == payments.select("payment_id").distinct().count()
